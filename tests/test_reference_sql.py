@@ -1,0 +1,92 @@
+"""Each job against a reference query stated independently in SQL (DuckDB)."""
+
+import pytest
+
+from orderloom.operators import calendar, kpis, lifecycle, planning, roster, states, wip
+from orderloom.plans import jobs
+from orderloom.sources import loaders
+from tests.compare import duck_rows, same_rows, spark_rows
+from tests.conftest import data_root
+
+CASES = {
+    "build_order_lifecycle": (jobs.build_order_lifecycle, lifecycle.BUILD_ORDER_LIFECYCLE_SQL),
+    "merge_order_lifecycle": (jobs.merge_order_lifecycle, lifecycle.MERGE_ORDER_LIFECYCLE_SQL),
+    "order_lifecycle_as_of": (jobs.order_lifecycle_as_of, lifecycle.ORDER_LIFECYCLE_AS_OF_SQL),
+    "lifecycle_anomalies": (jobs.lifecycle_anomalies, lifecycle.LIFECYCLE_ANOMALIES_SQL),
+    "merge_conflicts": (jobs.merge_conflicts, lifecycle.MERGE_CONFLICTS_SQL),
+    "completed_orders": (jobs.completed_orders, kpis.COMPLETED_ORDERS_SQL),
+    "avg_cycle_time": (jobs.avg_cycle_time, kpis.AVG_CYCLE_TIME_SQL),
+    "service_rate": (jobs.service_rate, kpis.SERVICE_RATE_SQL),
+    "picker_workload": (jobs.picker_workload, kpis.PICKER_WORKLOAD_SQL),
+    "late_orders": (jobs.late_orders, kpis.LATE_ORDERS_SQL),
+    "overdue_open_orders": (jobs.overdue_open_orders, kpis.OVERDUE_OPEN_ORDERS_SQL),
+    "order_status_as_of": (jobs.order_status_as_of, kpis.ORDER_STATUS_AS_OF_SQL),
+    "queue_wait_stats": (jobs.queue_wait_stats, kpis.QUEUE_WAIT_STATS_SQL),
+    "kpis_by_completion_shift": (jobs.kpis_by_completion_shift, kpis.KPIS_BY_COMPLETION_SHIFT_SQL),
+    "lead_time_service": (jobs.lead_time_service, kpis.LEAD_TIME_SERVICE_SQL),
+    "throughput_by_hour": (jobs.throughput_by_hour, kpis.THROUGHPUT_BY_HOUR_SQL),
+    "roster_labels": (jobs.roster_labels, roster.ROSTER_LABELS_SQL),
+    "roster_ids": (jobs.roster_ids, roster.ROSTER_IDS_SQL),
+    "apply_roster_edits": (jobs.apply_roster_edits, roster.APPLY_ROSTER_EDITS_SQL),
+    "picker_profiles": (jobs.picker_profiles, roster.PICKER_PROFILES_SQL),
+    "roster_validation": (jobs.roster_validation, roster.ROSTER_VALIDATION_SQL),
+    "orders_enriched": (jobs.orders_enriched, roster.ORDERS_ENRICHED_SQL),
+    "workload_by_shift_skill": (jobs.workload_by_shift_skill, roster.WORKLOAD_BY_SHIFT_SKILL_SQL),
+    "picker_performance": (jobs.picker_performance, roster.PICKER_PERFORMANCE_SQL),
+    "top_pickers_by_shift": (jobs.top_pickers_by_shift, roster.TOP_PICKERS_BY_SHIFT_SQL),
+    "workload_spread": (jobs.workload_spread, roster.WORKLOAD_SPREAD_SQL),
+    "shift_calendar": (jobs.shift_calendar, calendar.SHIFT_CALENDAR_SQL),
+    "picker_availability": (jobs.picker_availability, calendar.PICKER_AVAILABILITY_SQL),
+    "shift_status": (jobs.shift_status, calendar.SHIFT_STATUS_SQL),
+    "pick_fits_shift": (jobs.pick_fits_shift, calendar.PICK_FITS_SHIFT_SQL),
+    "state_intervals": (jobs.state_intervals, states.STATE_INTERVALS_SQL),
+    "state_durations": (jobs.state_durations, states.STATE_DURATIONS_SQL),
+    "state_shares": (jobs.state_shares, states.STATE_SHARES_SQL),
+    "state_percentages": (jobs.state_percentages, states.STATE_PERCENTAGES_SQL),
+    "state_transitions": (jobs.state_transitions, states.STATE_TRANSITIONS_SQL),
+    "state_log_quality": (jobs.state_log_quality, states.STATE_LOG_QUALITY_SQL),
+    "state_shares_by_day": (jobs.state_shares_by_day, states.STATE_SHARES_BY_DAY_SQL),
+    "state_minutes_by_shift": (jobs.state_minutes_by_shift, states.STATE_MINUTES_BY_SHIFT_SQL),
+    "picker_utilization": (jobs.picker_utilization, states.PICKER_UTILIZATION_SQL),
+    "active_pickers_per_day": (jobs.active_pickers_per_day, states.ACTIVE_PICKERS_PER_DAY_SQL),
+    "merge_state_intervals": (jobs.merge_state_intervals, states.STATE_INTERVALS_SQL),
+    "order_deltas": (jobs.order_deltas, wip.ORDER_DELTAS_SQL),
+    "orders_in_system": (jobs.orders_in_system, wip.ORDERS_IN_SYSTEM_SQL),
+    "queue_depth": (jobs.queue_depth, wip.QUEUE_DEPTH_SQL),
+    "wip_by_shift": (jobs.wip_by_shift, wip.WIP_BY_SHIFT_SQL),
+    "wip_hourly_samples": (jobs.wip_hourly_samples, wip.WIP_HOURLY_SAMPLES_SQL),
+    "shift_load_summary": (jobs.shift_load_summary, wip.SHIFT_LOAD_SUMMARY_SQL),
+    "backlog_at_shift_change": (jobs.backlog_at_shift_change, wip.BACKLOG_AT_SHIFT_CHANGE_SQL),
+    "wip_daily_average": (jobs.wip_daily_average, wip.WIP_DAILY_AVERAGE_SQL),
+    "roster_capacity": (jobs.roster_capacity, planning.ROSTER_CAPACITY_SQL),
+    "demand_vs_capacity": (jobs.demand_vs_capacity, planning.DEMAND_VS_CAPACITY_SQL),
+    "backlog_projection": (jobs.backlog_projection, planning.BACKLOG_PROJECTION_SQL),
+    "simulation_calibration": (jobs.simulation_calibration, planning.SIMULATION_CALIBRATION_SQL),
+    "speed_factor_estimates": (jobs.speed_factor_estimates, planning.SPEED_FACTOR_ESTIMATES_SQL),
+    "arrival_profile": (jobs.arrival_profile, planning.ARRIVAL_PROFILE_SQL),
+    "load_shifts": (jobs.load_shifts, loaders.LOAD_SHIFTS_SQL),
+    "load_skills": (jobs.load_skills, loaders.LOAD_SKILLS_SQL),
+    "load_pickers": (jobs.load_pickers, loaders.LOAD_PICKERS_SQL),
+    "ingest_order_log": (jobs.ingest_order_log, loaders.INGEST_ORDER_LOG_SQL),
+    "ingest_picker_states": (jobs.ingest_picker_states, loaders.INGEST_PICKER_STATES_SQL),
+    "write_snapshot": (jobs.write_snapshot, loaders.WRITE_SNAPSHOT_SQL),
+    "register_views": (jobs.register_views, loaders.REGISTER_VIEWS_SQL),
+    "preview_orders": (jobs.preview_orders, loaders.PREVIEW_ORDERS_SQL),
+}
+
+SCALES = ["sf0.001", "odd", "sf0.01"]
+
+
+def _folder(scale):
+    root = data_root()
+    return root / scale if (root / scale).exists() else root.parent / scale
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, scale):
+    job, sql = CASES[name]
+    folder = _folder(scale)
+    actual = spark_rows(job(spark, str(folder)))
+    expected = duck_rows(folder, sql)
+    same_rows(actual, expected)
