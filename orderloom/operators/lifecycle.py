@@ -39,9 +39,13 @@ def _seq_of(kind: str):
     return F.when(F.col("kind") == kind, F.col("seq"))
 
 
-def milestone_partials(log: DataFrame) -> DataFrame:
-    """Per order, the latest event of each kind (by ``seq``) and its values."""
+def milestone_partials(log: DataFrame, extra=()) -> DataFrame:
+    """Per order, the latest event of each kind (by ``seq``) and its values.
+
+    ``extra`` adds further aggregate columns over the cleaned rows.
+    """
     return clean_log(log).groupBy("order_id").agg(
+        *extra,
         F.max(_seq_of("arrival")).alias("arrival_seq"),
         F.max_by("t", _seq_of("arrival")).alias("arrival_t"),
         F.max_by("due_date", _seq_of("arrival")).alias("arrival_due"),

@@ -4,9 +4,11 @@ A plain ``lead``/``lag`` window partitioned by picker sends every row of a
 picker to one task; a shared badge holding a large share of the log would
 then serialise the whole job. Here rows are first cut into slices of the
 ordering value (time or sequence), so the window runs per (key, slice).
-Only the first or last row of each slice needs a neighbour from another
-slice; those come from a small per-slice summary with one row per
-(key, slice).
+Only the last (or first) row of each slice needs a neighbour from another
+slice; it comes from the slice heads (or tails), one row per (key, slice),
+linked by a small window per key and joined back on (key, slice). The big
+side of that join is already partitioned on (key, slice) by the window's
+shuffle, so the log is shuffled once.
 
 Repeated deliveries (rows equal in all columns) are adjacent in this order,
 so they are dropped in the same window pass, without a separate shuffle.
@@ -20,18 +22,15 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
-def _fields(order_cols, value_cols):
-    return list(order_cols) + [c for c in value_cols if c not in order_cols]
-
-
 def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str], unique_col: str):
     """Slice the rows and drop repeated deliveries (same ``unique_col``).
 
     Returns the de-duplicated rows with a ``_slice`` column and the window
-    spec ordering them within (key, slice).
+    spec ordering them within (key, slice). Rows with a NULL key are
+    dropped (the key columns are never null in the stored tables).
     """
     w = Window.partitionBy(key, SLICE).orderBy(*order_cols)
-    sliced = df.withColumn(SLICE, slice_expr)
+    sliced = df.where(F.col(key).isNotNull() & F.col(unique_col).isNotNull()).withColumn(SLICE, slice_expr)
     prev = F.lag(unique_col).over(w)
     kept = (
         sliced.withColumn("_prev_unique", prev)
@@ -41,37 +40,29 @@ def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str]
     return kept, w
 
 
-def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_"):
-    """Add the values of the following row of the same key, NULL for the last."""
-    local = rows.withColumns({f"_l_{c}": F.lead(c).over(w) for c in value_cols}).withColumn(
-        "_has_next", F.lead(F.lit(True)).over(w)
+def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool) -> DataFrame:
+    shift = F.lead if forward else F.lag
+    local = rows.withColumns({f"_l_{c}": shift(c).over(w) for c in value_cols}).withColumns(
+        {"_has_link": shift(F.lit(True)).over(w), "_edge": (F.lag if forward else F.lead)(F.lit(True)).over(w).isNull()}
     )
-    firsts = local.groupBy(key, SLICE).agg(F.min(F.struct(*_fields(order_cols, value_cols))).alias("_first"))
-    following = firsts.select(
-        key, SLICE, F.lead("_first").over(Window.partitionBy(key).orderBy(SLICE)).alias("_nf")
-    )
-    joined = local.join(following, [key, SLICE], "left")
+    # Slice heads (forward) or tails (backward): one row per (key, slice).
+    edges = local.where(F.col("_edge")).select(key, SLICE, F.struct(*value_cols).alias("_v"))
+    per_key = Window.partitionBy(key).orderBy(SLICE)
+    neighbour = edges.select(key, SLICE, shift("_v").over(per_key).alias("_nv"))
+    joined = local.join(neighbour, [key, SLICE], "left")
     return joined.withColumns(
         {
-            f"{prefix}{c}": F.when(F.col("_has_next"), F.col(f"_l_{c}")).otherwise(F.col(f"_nf.{c}"))
+            f"{prefix}{c}": F.when(F.col("_has_link"), F.col(f"_l_{c}")).otherwise(F.col(f"_nv.{c}"))
             for c in value_cols
         }
-    ).drop("_nf", "_has_next", *[f"_l_{c}" for c in value_cols])
+    ).drop("_nv", "_has_link", "_edge", *[f"_l_{c}" for c in value_cols])
+
+
+def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_"):
+    """Add the values of the following row of the same key, NULL for the last."""
+    return _link(rows, key, w, value_cols, prefix, forward=True)
 
 
 def with_previous(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "prev_"):
     """Add the values of the preceding row of the same key, NULL for the first."""
-    local = rows.withColumns({f"_l_{c}": F.lag(c).over(w) for c in value_cols}).withColumn(
-        "_has_prev", F.lag(F.lit(True)).over(w)
-    )
-    lasts = local.groupBy(key, SLICE).agg(F.max(F.struct(*_fields(order_cols, value_cols))).alias("_last"))
-    preceding = lasts.select(
-        key, SLICE, F.lag("_last").over(Window.partitionBy(key).orderBy(SLICE)).alias("_pl")
-    )
-    joined = local.join(preceding, [key, SLICE], "left")
-    return joined.withColumns(
-        {
-            f"{prefix}{c}": F.when(F.col("_has_prev"), F.col(f"_l_{c}")).otherwise(F.col(f"_pl.{c}"))
-            for c in value_cols
-        }
-    ).drop("_pl", "_has_prev", *[f"_l_{c}" for c in value_cols])
+    return _link(rows, key, w, value_cols, prefix, forward=False)

@@ -415,3 +415,51 @@ def speed_factor_estimates(spark, data_dir):
 
 def arrival_profile(spark, data_dir):
     return planning.arrival_profile(_orders(spark, data_dir))
+
+
+# --- Streaming ------------------------------------------------------------------------------------
+# Each job streams the table file of ``data_dir`` (any folder of such files
+# works the same way, e.g. a landing folder receiving new parts), processes
+# everything available, and returns the table the stream maintains.
+
+
+def stream_order_lifecycle(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import orders as s
+
+    return s.stream_order_lifecycle(spark, data_dir, _out(spark, out_dir, "stream-lifecycle"), "order_log.parquet")
+
+
+def stream_completion_windows(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import orders as s
+
+    return s.stream_completion_windows(spark, data_dir, _out(spark, out_dir, "stream-windows"), "order_log.parquet")
+
+
+def stream_orders_in_system(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import orders as s
+
+    return s.stream_orders_in_system(spark, data_dir, _out(spark, out_dir, "stream-wip"), "order_log.parquet")
+
+
+def stream_sla_breaches(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import orders as s
+
+    return s.stream_sla_breaches(spark, data_dir, _out(spark, out_dir, "stream-sla"), "order_log.parquet")
+
+
+def stream_state_log(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import states as s
+
+    return s.stream_state_log(spark, data_dir, _out(spark, out_dir, "stream-states"), "picker_states.parquet")
+
+
+def current_picker_state(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import states as s
+
+    return s.current_picker_state(spark, data_dir, _out(spark, out_dir, "stream-board"), "picker_states.parquet")
+
+
+def stream_state_durations(spark, data_dir, out_dir: str | None = None):
+    from orderloom.streaming import states as s
+
+    return s.stream_state_durations(spark, data_dir, _out(spark, out_dir, "stream-durations"), "picker_states.parquet")

@@ -29,12 +29,21 @@ DELETED_COLUMN = "_deleted"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster this setting is required. A local-mode session without it
+    (a notebook or a unit test) gets a fresh scratch folder of its own.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder every executor can reach"
+            )
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+        value = spark.sparkContext.getCheckpointDir()
     return value.rstrip("/")
 
 
@@ -120,8 +129,8 @@ class KeyedChangelog:
         """Record this batch's changed rows; ``deleted`` marks removed keys."""
         flag = F.lit(False) if deleted is None else deleted
         (
-            changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-            .withColumn(DELETED_COLUMN, flag)
+            changes.withColumn(DELETED_COLUMN, flag.cast("boolean"))
+            .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], DELETED_COLUMN)
             .withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
             .write.mode("append")
             .parquet(self.path)
@@ -132,11 +141,20 @@ class KeyedChangelog:
             return self.spark.createDataFrame([], self._stored_schema())
         return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
-    def current(self) -> DataFrame:
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = self.history().groupBy(*self.keys).agg(
+    def current(self, before_batch: int | None = None) -> DataFrame:
+        """One row per key from its latest batch (only batches below ``before_batch``)."""
+        history = self.history()
+        if before_batch is not None:
+            history = history.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
+        return self.latest(history, self.keys, self.schema)
+
+    @staticmethod
+    def latest(history: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+        """Reduce changelog rows to the live row of each key."""
+        values = [f.name for f in schema.fields if f.name not in keys]
+        latest = history.groupBy(*keys).agg(
             F.max_by(F.struct(*values, DELETED_COLUMN), BATCH_COLUMN).alias("_row")
         )
         return latest.where(~F.col(f"_row.{DELETED_COLUMN}")).select(
-            *self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]
+            *keys, *[F.col(f"_row.{v}").alias(v) for v in values]
         )

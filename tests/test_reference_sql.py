@@ -5,6 +5,8 @@ import pytest
 from orderloom.operators import calendar, kpis, lifecycle, planning, roster, states, wip
 from orderloom.plans import jobs
 from orderloom.sources import loaders
+from orderloom.streaming import orders as order_streams
+from orderloom.streaming import states as state_streams
 from tests.compare import duck_rows, same_rows, spark_rows
 from tests.conftest import data_root
 
@@ -72,6 +74,13 @@ CASES = {
     "write_snapshot": (jobs.write_snapshot, loaders.WRITE_SNAPSHOT_SQL),
     "register_views": (jobs.register_views, loaders.REGISTER_VIEWS_SQL),
     "preview_orders": (jobs.preview_orders, loaders.PREVIEW_ORDERS_SQL),
+    "stream_order_lifecycle": (jobs.stream_order_lifecycle, order_streams.STREAM_ORDER_LIFECYCLE_SQL),
+    "stream_completion_windows": (jobs.stream_completion_windows, order_streams.STREAM_COMPLETION_WINDOWS_SQL),
+    "stream_orders_in_system": (jobs.stream_orders_in_system, order_streams.STREAM_ORDERS_IN_SYSTEM_SQL),
+    "stream_sla_breaches": (jobs.stream_sla_breaches, order_streams.STREAM_SLA_BREACHES_SQL),
+    "stream_state_log": (jobs.stream_state_log, state_streams.STREAM_STATE_LOG_SQL),
+    "current_picker_state": (jobs.current_picker_state, state_streams.CURRENT_PICKER_STATE_SQL),
+    "stream_state_durations": (jobs.stream_state_durations, state_streams.STREAM_STATE_DURATIONS_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
