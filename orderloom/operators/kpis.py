@@ -304,3 +304,17 @@ SELECT CAST(floor(end_pick_time / 60) AS BIGINT) AS hour_index, CAST(count(*) AS
        avg(end_pick_time - arrival_time) AS avg_cycle_time
 FROM {_O} WHERE end_pick_time IS NOT NULL GROUP BY 1
 """
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH o AS ({STORED_ORDERS_SQL}),
+ev AS (SELECT arrival_time AS t, 1 AS delta FROM o UNION ALL SELECT end_pick_time, -1 FROM o),
+w AS (SELECT sum(delta) OVER (ORDER BY t, delta DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
+      FROM ev WHERE t IS NOT NULL)
+SELECT CAST(count(end_pick_time) AS BIGINT) AS completed_orders,
+       avg(end_pick_time - arrival_time) AS avg_cycle_time,
+       CAST(count(DISTINCT picker_id) AS BIGINT) AS pickers_with_orders,
+       CAST(count(*) FILTER (WHERE picker_id IS NULL) AS BIGINT) AS unpicked_orders,
+       CAST((SELECT max(v) FROM w) AS BIGINT) AS peak_orders_in_system,
+       CAST(count(*) FILTER (WHERE end_pick_time IS NULL) AS BIGINT) AS final_orders_in_system
+FROM o
+"""

@@ -463,3 +463,60 @@ def stream_state_durations(spark, data_dir, out_dir: str | None = None):
     from orderloom.streaming import states as s
 
     return s.stream_state_durations(spark, data_dir, _out(spark, out_dir, "stream-durations"), "picker_states.parquet")
+
+
+# --- Dashboards and models ----------------------------------------------------------------------
+
+
+def dashboard_refresh(spark, data_dir, out_dir: str | None = None):
+    """The dashboard's run: publish workload, state shares and WIP; return the summary row."""
+    t = Tables(spark, data_dir)
+    base = _out(spark, out_dir, "dashboard")
+    orders = t.order_events()
+    VersionedTable(spark, base + "/picker_workload").replace(kpis.picker_workload(orders))
+    VersionedTable(spark, base + "/state_shares").replace(
+        states.state_shares(states.state_durations(states.state_intervals(t.picker_states())))
+    )
+    curve = VersionedTable(spark, base + "/orders_in_system").replace(wip.orders_in_system(orders))
+    return kpis.dashboard_summary(orders, curve)
+
+
+def whole_week_dashboard_from_log(spark, data_dir, out_dir: str | None = None):
+    """Merge the log into the order table, then refresh every KPI and chart table.
+
+    The merged table is written first and every KPI reads it back, so the
+    fold runs once. Returns the dashboard summary over the merged orders.
+    """
+    t = Tables(spark, data_dir)
+    base = _out(spark, out_dir, "week")
+    orders = VersionedTable(spark, base + "/order_events", schemas.ORDER_EVENTS).replace(
+        lifecycle.merge_order_lifecycle(t.order_events(), t.order_log())
+    )
+    pickers, shifts, skills = t.pickers(), t.shifts(), t.skills()
+    intervals = VersionedTable(spark, base + "/state_intervals").replace(states.state_intervals(t.picker_states()))
+    durations = states.state_durations(intervals)
+    curve = VersionedTable(spark, base + "/orders_in_system").replace(wip.orders_in_system(orders))
+    tables = {
+        "avg_cycle_time": kpis.avg_cycle_time(orders),
+        "service_rate": kpis.service_rate(orders),
+        "picker_workload": kpis.picker_workload(orders),
+        "daily_kpis": kpis.daily_kpis(orders),
+        "workload_by_shift_skill": roster.workload_by_shift_skill(orders, pickers, shifts, skills),
+        "state_shares": states.state_shares(durations),
+        "state_percentages": states.state_percentages(durations),
+        "queue_depth": wip.queue_depth(orders),
+        "wip_by_shift": wip.wip_by_shift(curve, shifts),
+        "shift_load_summary": wip.shift_load_summary(orders, shifts),
+        "shift_calendar": calendar.shift_calendar(shifts),
+    }
+    for name, df in tables.items():
+        VersionedTable(spark, f"{base}/{name}").replace(df)
+    return kpis.dashboard_summary(orders, curve)
+
+
+def late_order_risk_model(spark, data_dir):
+    """Risk that each open order finishes late, from a model of completed orders."""
+    from orderloom.operators import risk
+
+    t = Tables(spark, data_dir)
+    return risk.late_order_risk(t.order_events(), t.pickers(), t.shifts())

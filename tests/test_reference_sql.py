@@ -81,6 +81,7 @@ CASES = {
     "stream_state_log": (jobs.stream_state_log, state_streams.STREAM_STATE_LOG_SQL),
     "current_picker_state": (jobs.current_picker_state, state_streams.CURRENT_PICKER_STATE_SQL),
     "stream_state_durations": (jobs.stream_state_durations, state_streams.STREAM_STATE_DURATIONS_SQL),
+    "dashboard_refresh": (jobs.dashboard_refresh, kpis.DASHBOARD_SUMMARY_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
