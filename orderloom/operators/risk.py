@@ -26,7 +26,7 @@ FEATURES = ["lead_time", "queue_at_arrival", "shift_pickers"]
 
 
 def order_features(orders: DataFrame, pickers: DataFrame, shifts: DataFrame,
-                   day_minutes: float = DAY_MINUTES, bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+                   day_minutes: float = DAY_MINUTES, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """One feature row per arrived order, with ``late`` (NULL while unfinished)."""
     a = orders.where(F.col("arrival_time").isNotNull())
     changes = a.select(

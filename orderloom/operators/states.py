@@ -12,20 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.config import CORE_STATES, DAY_MINUTES, FACT_HORIZON, STATE_SLICE_MINUTES
+from orderloom.config import (
+    CORE_STATES,
+    DAY_MINUTES,
+    FACT_HORIZON,
+    STATE_SLICE_MINUTES,
+    TARGET_ROWS_PER_SLICE,
+)
 from orderloom.functions import day_index, ratio, round_half_up
 from orderloom.operators import sliced
 
 INTERVAL_COLUMNS = ["picker_id", "seq", "state", "start_time", "end_time", "duration"]
 
 
-def _ordered_states(states: DataFrame, slice_minutes: float):
+def _ordered_states(states: DataFrame, slice_minutes):
     rows = states.select("picker_id", "state", "timestamp", "seq")
+    if slice_minutes is None:
+        slice_minutes = sliced.auto_width(rows, "picker_id", "timestamp", TARGET_ROWS_PER_SLICE)
     slice_expr = F.floor(F.col("timestamp") / F.lit(float(slice_minutes))).cast("long")
     return sliced.distinct_in_order(rows, "picker_id", slice_expr, ["timestamp", "seq"], "seq")
 
 
-def intervals_with_next_state(states: DataFrame, slice_minutes: float = STATE_SLICE_MINUTES) -> DataFrame:
+def intervals_with_next_state(states: DataFrame, slice_minutes: float | None = STATE_SLICE_MINUTES) -> DataFrame:
     """State intervals plus ``next_state``, the state the picker moved to."""
     rows, w = _ordered_states(states, slice_minutes)
     linked = sliced.with_next(rows, "picker_id", w, ["timestamp", "seq"], ["timestamp", "state"])
@@ -40,7 +48,7 @@ def intervals_with_next_state(states: DataFrame, slice_minutes: float = STATE_SL
     )
 
 
-def state_intervals(states: DataFrame, slice_minutes: float = STATE_SLICE_MINUTES) -> DataFrame:
+def state_intervals(states: DataFrame, slice_minutes: float | None = STATE_SLICE_MINUTES) -> DataFrame:
     """One interval per distinct state row; the picker's last one stays open."""
     return intervals_with_next_state(states, slice_minutes).select(*INTERVAL_COLUMNS)
 
@@ -81,10 +89,12 @@ def state_transitions(intervals_next: DataFrame) -> DataFrame:
     )
 
 
-def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice: int = 1 << 16) -> DataFrame:
+def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice=None) -> DataFrame:
     """Per picker: repeated deliveries, clock regressions, odd states, roster presence."""
     raw = states.groupBy("picker_id").agg(F.count("*").alias("rows"))
-    slice_expr = F.floor(F.col("seq") / F.lit(seq_slice)).cast("long")
+    if seq_slice is None:
+        seq_slice = sliced.auto_width(states, "picker_id", "seq", TARGET_ROWS_PER_SLICE)
+    slice_expr = F.floor(F.col("seq") / F.lit(float(seq_slice))).cast("long")
     rows, w = sliced.distinct_in_order(
         states.select("picker_id", "state", "timestamp", "seq"), "picker_id", slice_expr, ["seq"], "seq"
     )
@@ -213,7 +223,7 @@ def active_pickers_per_day(states: DataFrame, day_minutes: float = DAY_MINUTES)
 
 
 def merge_state_intervals(stored: DataFrame, new_states: DataFrame,
-                          slice_minutes: float = STATE_SLICE_MINUTES) -> DataFrame:
+                          slice_minutes: float | None = STATE_SLICE_MINUTES) -> DataFrame:
     """Bring a stored interval table up to date with newly arrived state rows.
 
     Only pickers that received rows are recomputed, from their stored

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.config import DAY_MINUTES, SNAPSHOT_TIME, WIP_BUCKET_MINUTES
+from orderloom.config import DAY_MINUTES, SNAPSHOT_TIME, TARGET_ROWS_PER_BUCKET, WIP_BUCKET_MINUTES
 from orderloom.functions import day_index, time_of_day
 from orderloom.operators.lifecycle import STORED_ORDERS_SQL
 
@@ -43,13 +43,17 @@ def _changes(orders: DataFrame, closing: str) -> DataFrame:
     return orders.select(F.inline(changes)).where(F.col("t").isNotNull())
 
 
-def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Running sums over the whole series ordered by ``order_cols`` (first is ``t``).
 
     ``sums`` maps an output name to the column whose running sum it holds.
     Rows with NULL ``t`` must be removed first. The output keeps every
     input column and adds the running sums.
     """
+    if bucket_minutes is None:
+        from orderloom.operators.sliced import auto_width
+
+        bucket_minutes = auto_width(rows, None, "t", TARGET_ROWS_PER_BUCKET)
     width = F.lit(float(bucket_minutes))
     keyed = rows.withColumn("_bucket", F.floor(F.col("t") / width).cast("long"))
     totals = keyed.groupBy("_bucket").agg(*[F.sum(src).alias(f"_tot_{out}") for out, src in sums.items()])
@@ -68,18 +72,18 @@ def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes:
     ).drop("_bucket", *[f"_off_{o}" for o in sums], *[f"_loc_{o}" for o in sums])
 
 
-def running_count(changes: DataFrame, name: str, bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+def running_count(changes: DataFrame, name: str, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Running sum of ``delta`` ordered by (t, +1 before -1), one row per change."""
     ordered = [F.col("t"), F.col("delta").desc()]
     return running_sums(changes, ordered, {name: "delta"}, bucket_minutes).select("t", name)
 
 
-def orders_in_system(orders: DataFrame, bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+def orders_in_system(orders: DataFrame, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """WIP curve: one row per arrival or completion with the running count."""
     return running_count(_changes(orders, "end_pick_time"), "orders_in_system", bucket_minutes)
 
 
-def queue_depth(orders: DataFrame, bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+def queue_depth(orders: DataFrame, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Orders waiting for a picker: closed by the start of the pick."""
     return running_count(_changes(orders, "start_pick_time"), "queue_depth", bucket_minutes)
 
@@ -150,7 +154,7 @@ def wip_hourly_samples(orders: DataFrame, horizon: float = SNAPSHOT_TIME, step:
     )
 
 
-def backlog_at_times(orders: DataFrame, samples: DataFrame, bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+def backlog_at_times(orders: DataFrame, samples: DataFrame, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Orders in the system, queued and overdue at each sample time ``s``.
 
     Sample rows are merged into the stream of order changes as markers and
@@ -222,7 +226,7 @@ def wip_daily_average(orders: DataFrame, horizon: float = SNAPSHOT_TIME, day_min
 
 
 def shift_load_summary(orders: DataFrame, shifts: DataFrame, day_minutes: float = DAY_MINUTES,
-                       bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+                       bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Per (day, shift): arrivals, completions and the peak WIP and queue seen."""
     nul = F.lit(None).cast("long")
     arrivals = orders.where(F.col("arrival_time").isNotNull()).select(
@@ -248,7 +252,7 @@ def shift_load_summary(orders: DataFrame, shifts: DataFrame, day_minutes: float
 
 
 def backlog_at_shift_change(orders: DataFrame, calendar: DataFrame,
-                            bucket_minutes: float = WIP_BUCKET_MINUTES) -> DataFrame:
+                            bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """What each calendar shift inherits: WIP, queue and overdue at its start."""
     samples = calendar.select("day", "shift_id", F.col("start_time").alias("s"))
     return backlog_at_times(orders, samples, bucket_minutes).select(

@@ -100,3 +100,36 @@ def test_matches_reference_sql(spark, name, scale):
     actual = spark_rows(job(spark, str(folder)))
     expected = duck_rows(folder, sql)
     same_rows(actual, expected)
+
+
+# The same checks with small explicit widths, so hot keys are cut into many
+# slices and the series into many buckets, exercising the slice-boundary
+# links and the bucket offsets.
+SLICED = {
+    "state_intervals": (lambda t: states.state_intervals(t.picker_states(), 7.0), states.STATE_INTERVALS_SQL),
+    "state_transitions": (
+        lambda t: states.state_transitions(states.intervals_with_next_state(t.picker_states(), 3.0)),
+        states.STATE_TRANSITIONS_SQL,
+    ),
+    "state_log_quality": (
+        lambda t: states.state_log_quality(t.picker_states(), t.pickers(), seq_slice=997),
+        states.STATE_LOG_QUALITY_SQL,
+    ),
+    "orders_in_system": (lambda t: wip.orders_in_system(t.order_events(), 3.0), wip.ORDERS_IN_SYSTEM_SQL),
+    "queue_depth": (lambda t: wip.queue_depth(t.order_events(), 0.5), wip.QUEUE_DEPTH_SQL),
+    "backlog_at_shift_change": (
+        lambda t: wip.backlog_at_shift_change(t.order_events(), calendar.shift_calendar(t.shifts(), 6720.0), 1.0),
+        wip.BACKLOG_AT_SHIFT_CHANGE_SQL,
+    ),
+}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(SLICED))
+def test_sliced_matches_reference_sql(spark, name, scale):
+    from orderloom.sources.tables import Tables
+
+    build, sql = SLICED[name]
+    folder = _folder(scale)
+    actual = spark_rows(build(Tables(spark, str(folder))))
+    same_rows(actual, duck_rows(folder, sql))
