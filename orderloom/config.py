@@ -32,3 +32,7 @@ TARGET_ROWS_PER_SLICE = 1_000_000
 # Streams keep per-slice summaries, so their slice width must not change
 # between micro-batches: it is fixed.
 STREAM_SLICE_MINUTES = 60.0
+
+# Streaming changelogs are compacted into a snapshot every this many
+# micro-batches, so per-batch reads stay proportional to the live keys.
+COMPACT_EVERY_BATCHES = 10

@@ -23,26 +23,23 @@ SLICE = "_slice"
 MIN_WIDTH = 1e-6
 
 
-def auto_width(df: DataFrame, key: str | None, value: str, target_rows: int) -> float:
-    """Slice width (in units of ``value``) giving about ``target_rows`` rows per slice.
+def auto_width(df: DataFrame, value: str, target_rows: int) -> float:
+    """Slice width (in units of ``value``) giving at most about ``target_rows`` rows per slice.
 
-    With a key, the width is set by the densest key (rows per unit of
-    ``value`` span); keys smaller than the target keep one slice. Only one
-    row of statistics reaches the driver.
+    Sized from the whole table's row count and value span in one
+    single-stage aggregation (no shuffle): even a key holding every row
+    then gets slices of about the target size, while small tables keep a
+    single slice. Only one row of statistics reaches the driver.
     """
     v = F.col(value)
-    if key is None:
-        per_key = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    else:
-        per_key = df.groupBy(key).agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    span = (F.col("hi") - F.col("lo")).cast("double")
-    row = per_key.agg(
-        F.min(F.when(F.col("n") > target_rows, span * F.lit(float(target_rows)) / F.col("n"))).alias("w"),
-        (F.max("hi") - F.min("lo")).cast("double").alias("all"),
-    ).first()
-    if row["w"] is not None:
-        return max(float(row["w"]), MIN_WIDTH)
-    return max(float(row["all"] or 0.0) + 1.0, 1.0)
+    row = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    n, lo, hi = row["n"], row["lo"], row["hi"]
+    if not n or lo is None:
+        return 1.0
+    span = float(hi) - float(lo)
+    if n <= target_rows or span <= 0:
+        return max(span + 1.0, 1.0)
+    return max(span * target_rows / n, MIN_WIDTH)
 
 
 def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str], unique_col: str):

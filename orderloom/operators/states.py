@@ -28,7 +28,7 @@ INTERVAL_COLUMNS = ["picker_id", "seq", "state", "start_time", "end_time", "dura
 def _ordered_states(states: DataFrame, slice_minutes):
     rows = states.select("picker_id", "state", "timestamp", "seq")
     if slice_minutes is None:
-        slice_minutes = sliced.auto_width(rows, "picker_id", "timestamp", TARGET_ROWS_PER_SLICE)
+        slice_minutes = sliced.auto_width(rows, "timestamp", TARGET_ROWS_PER_SLICE)
     slice_expr = F.floor(F.col("timestamp") / F.lit(float(slice_minutes))).cast("long")
     return sliced.distinct_in_order(rows, "picker_id", slice_expr, ["timestamp", "seq"], "seq")
 
@@ -93,7 +93,7 @@ def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice=None) ->
     """Per picker: repeated deliveries, clock regressions, odd states, roster presence."""
     raw = states.groupBy("picker_id").agg(F.count("*").alias("rows"))
     if seq_slice is None:
-        seq_slice = sliced.auto_width(states, "picker_id", "seq", TARGET_ROWS_PER_SLICE)
+        seq_slice = sliced.auto_width(states, "seq", TARGET_ROWS_PER_SLICE)
     slice_expr = F.floor(F.col("seq") / F.lit(float(seq_slice))).cast("long")
     rows, w = sliced.distinct_in_order(
         states.select("picker_id", "state", "timestamp", "seq"), "picker_id", slice_expr, ["seq"], "seq"

@@ -53,7 +53,7 @@ def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes:
     if bucket_minutes is None:
         from orderloom.operators.sliced import auto_width
 
-        bucket_minutes = auto_width(rows, None, "t", TARGET_ROWS_PER_BUCKET)
+        bucket_minutes = auto_width(rows, "t", TARGET_ROWS_PER_BUCKET)
     width = F.lit(float(bucket_minutes))
     keyed = rows.withColumn("_bucket", F.floor(F.col("t") / width).cast("long"))
     totals = keyed.groupBy("_bucket").agg(*[F.sum(src).alias(f"_tot_{out}") for out, src in sums.items()])

@@ -97,27 +97,41 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(versions[-1]))
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return a scan of it."""
+    def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the next (or the given) version and return a scan of it."""
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         df.write.parquet(staging)
         fs, _ = _fs(self.spark, self.path)
         jvm = self.spark.sparkContext._jvm
         versions = self.versions()
-        target = self.version_path((versions[-1] + 1) if versions else 1)
+        if version is None:
+            version = (versions[-1] + 1) if versions else 1
+        target = self.version_path(version)
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)):
             raise RuntimeError(f"could not commit {staging} as {target}: concurrent writer?")
         return self.read()
 
 
 class KeyedChangelog:
-    """Append-only upsert log; ``current()`` is one row per key."""
+    """Append-only upsert log; ``current()`` is one row per key.
+
+    Layout: ``<path>/log`` holds every batch's changed rows, partitioned by
+    batch id; ``<path>/base`` holds compacted snapshots, version ``n``
+    being the live rows through batch ``n - 1``. Reads start from the
+    newest usable snapshot and prune the log to the batches after it, so
+    their cost follows the number of live keys, not the number of batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.base = VersionedTable(spark, self.path + "/base", self._stored_schema())
+
+    @property
+    def log_path(self) -> str:
+        return self.path + "/log"
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(
@@ -125,6 +139,9 @@ class KeyedChangelog:
             + [T.StructField(DELETED_COLUMN, T.BooleanType()), T.StructField(BATCH_COLUMN, T.LongType())]
         )
 
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.log_path) or bool(self.base.versions())
+
     def append(self, changes: DataFrame, batch_id: int, deleted=None) -> None:
         """Record this batch's changed rows; ``deleted`` marks removed keys."""
         flag = F.lit(False) if deleted is None else deleted
@@ -133,20 +150,45 @@ class KeyedChangelog:
             .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], DELETED_COLUMN)
             .withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
             .write.mode("append")
-            .parquet(self.path)
+            .partitionBy(BATCH_COLUMN)
+            .parquet(self.log_path)
         )
 
-    def history(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+    def history(self, before_batch: int | None = None) -> DataFrame:
+        """Changelog rows, from the newest snapshot usable for reads before ``before_batch``."""
+        usable = [v for v in self.base.versions() if before_batch is None or v - 1 < before_batch]
+        through = usable[-1] - 1 if usable else None
+        if path_exists(self.spark, self.log_path):
+            log = self.spark.read.schema(self._stored_schema()).parquet(self.log_path)
+        else:
+            log = self.spark.createDataFrame([], self._stored_schema())
+        if through is not None:
+            log = log.where(F.col(BATCH_COLUMN) > F.lit(through))
+        if before_batch is not None:
+            log = log.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
+        if through is None:
+            return log
+        snapshot = self.spark.read.schema(self._stored_schema()).parquet(self.base.version_path(usable[-1]))
+        return snapshot.unionByName(log)
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """One row per key from its latest batch (only batches below ``before_batch``)."""
-        history = self.history()
-        if before_batch is not None:
-            history = history.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch)))
-        return self.latest(history, self.keys, self.schema)
+        return self.latest(self.history(before_batch), self.keys, self.schema)
+
+    def compact(self, through_batch: int) -> None:
+        """Snapshot the live rows through ``through_batch``; a repeated call is a no-op."""
+        version = int(through_batch) + 1
+        if version in self.base.versions():
+            return
+        history = self.history(before_batch=version)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        live = history.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, DELETED_COLUMN, BATCH_COLUMN), BATCH_COLUMN).alias("_row")
+        ).where(~F.col(f"_row.{DELETED_COLUMN}"))
+        self.base.replace(
+            live.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values + [DELETED_COLUMN, BATCH_COLUMN]]),
+            version=version,
+        )
 
     @staticmethod
     def latest(history: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -158,3 +200,15 @@ class KeyedChangelog:
         return latest.where(~F.col(f"_row.{DELETED_COLUMN}")).select(
             *keys, *[F.col(f"_row.{v}").alias(v) for v in values]
         )
+
+
+def compact_due(tables, batch_id: int, every: int) -> None:
+    """Compact the changelogs through the previous batch every ``every`` batches.
+
+    Compacting through ``batch_id - 1`` keeps reads "as of before this
+    batch" exact if the batch is replayed after a failure.
+    """
+    if every and batch_id > 0 and batch_id % every == 0:
+        for table in tables:
+            if table.exists():
+                table.compact(batch_id - 1)
