@@ -318,3 +318,7 @@ SELECT CAST(count(end_pick_time) AS BIGINT) AS completed_orders,
        CAST(count(*) FILTER (WHERE end_pick_time IS NULL) AS BIGINT) AS final_orders_in_system
 FROM o
 """
+
+def summary_sql_over(orders_sql: str) -> str:
+    """The dashboard summary SQL computed over another order query."""
+    return DASHBOARD_SUMMARY_SQL.replace(f"WITH o AS ({STORED_ORDERS_SQL})", f"WITH o AS ({orders_sql})")

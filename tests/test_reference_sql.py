@@ -82,6 +82,7 @@ CASES = {
     "current_picker_state": (jobs.current_picker_state, state_streams.CURRENT_PICKER_STATE_SQL),
     "stream_state_durations": (jobs.stream_state_durations, state_streams.STREAM_STATE_DURATIONS_SQL),
     "dashboard_refresh": (jobs.dashboard_refresh, kpis.DASHBOARD_SUMMARY_SQL),
+    "whole_week_dashboard_from_log": (jobs.whole_week_dashboard_from_log, jobs.WHOLE_WEEK_DASHBOARD_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
