@@ -23,25 +23,33 @@ SLICE = "_slice"
 MIN_WIDTH = 1e-6
 
 
-def auto_width(df: DataFrame, value: str, target_rows: int) -> float:
+def auto_width(df: DataFrame, value: str, target_rows: int):
     """Slice width (in units of ``value``) giving at most about ``target_rows`` rows per slice.
 
     Sized from the whole table's row count and value span in one
     single-stage aggregation (no shuffle): even a key holding every row
-    then gets slices of about the target size, while small tables keep a
-    single slice. Only one row of statistics reaches the driver.
+    then gets slices of about the target size. Returns ``None`` when the
+    table is within the target, meaning one slice per key suffices. Only
+    one row of statistics reaches the driver.
     """
     v = F.col(value)
     row = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or lo is None:
-        return 1.0
+    if not n or lo is None or n <= target_rows:
+        return None
     span = float(hi) - float(lo)
-    if n <= target_rows or span <= 0:
-        return max(span + 1.0, 1.0)
+    if span <= 0:
+        return None
     return max(span * target_rows / n, MIN_WIDTH)
 
 
+def slice_of(value: str, width):
+    """Slice number of a row; a ``None`` width puts every row in slice 0."""
+    if width is None:
+        return F.lit(0).cast("long")
+    return F.floor(F.col(value) / F.lit(float(width))).cast("long")
+
+
 def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str], unique_col: str):
     """Slice the rows and drop repeated deliveries (same ``unique_col``).
 
@@ -60,8 +68,12 @@ def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str]
     return kept, w
 
 
-def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool) -> DataFrame:
+def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool,
+          single_slice: bool = False) -> DataFrame:
     shift = F.lead if forward else F.lag
+    if single_slice:
+        # One slice per key: the window already sees each key's whole order.
+        return rows.withColumns({f"{prefix}{c}": shift(c).over(w) for c in value_cols})
     local = rows.withColumns({f"_l_{c}": shift(c).over(w) for c in value_cols}).withColumns(
         {"_has_link": shift(F.lit(True)).over(w), "_edge": (F.lag if forward else F.lead)(F.lit(True)).over(w).isNull()}
     )
@@ -78,11 +90,13 @@ def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forw
     ).drop("_nv", "_has_link", "_edge", *[f"_l_{c}" for c in value_cols])
 
 
-def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_"):
+def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_",
+              single_slice: bool = False):
     """Add the values of the following row of the same key, NULL for the last."""
-    return _link(rows, key, w, value_cols, prefix, forward=True)
+    return _link(rows, key, w, value_cols, prefix, True, single_slice)
 
 
-def with_previous(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "prev_"):
+def with_previous(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "prev_",
+                  single_slice: bool = False):
     """Add the values of the preceding row of the same key, NULL for the first."""
-    return _link(rows, key, w, value_cols, prefix, forward=False)
+    return _link(rows, key, w, value_cols, prefix, False, single_slice)

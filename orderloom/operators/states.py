@@ -26,17 +26,21 @@ INTERVAL_COLUMNS = ["picker_id", "seq", "state", "start_time", "end_time", "dura
 
 
 def _ordered_states(states: DataFrame, slice_minutes):
+    """Distinct state rows ordered per (picker, slice); True when one slice per picker."""
     rows = states.select("picker_id", "state", "timestamp", "seq")
     if slice_minutes is None:
         slice_minutes = sliced.auto_width(rows, "timestamp", TARGET_ROWS_PER_SLICE)
-    slice_expr = F.floor(F.col("timestamp") / F.lit(float(slice_minutes))).cast("long")
-    return sliced.distinct_in_order(rows, "picker_id", slice_expr, ["timestamp", "seq"], "seq")
+    kept, w = sliced.distinct_in_order(
+        rows, "picker_id", sliced.slice_of("timestamp", slice_minutes), ["timestamp", "seq"], "seq"
+    )
+    return kept, w, slice_minutes is None
 
 
 def intervals_with_next_state(states: DataFrame, slice_minutes: float | None = STATE_SLICE_MINUTES) -> DataFrame:
     """State intervals plus ``next_state``, the state the picker moved to."""
-    rows, w = _ordered_states(states, slice_minutes)
-    linked = sliced.with_next(rows, "picker_id", w, ["timestamp", "seq"], ["timestamp", "state"])
+    rows, w, single = _ordered_states(states, slice_minutes)
+    linked = sliced.with_next(rows, "picker_id", w, ["timestamp", "seq"], ["timestamp", "state"],
+                              single_slice=single)
     return linked.select(
         "picker_id",
         "seq",
@@ -94,11 +98,11 @@ def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice=None) ->
     raw = states.groupBy("picker_id").agg(F.count("*").alias("rows"))
     if seq_slice is None:
         seq_slice = sliced.auto_width(states, "seq", TARGET_ROWS_PER_SLICE)
-    slice_expr = F.floor(F.col("seq") / F.lit(float(seq_slice))).cast("long")
     rows, w = sliced.distinct_in_order(
-        states.select("picker_id", "state", "timestamp", "seq"), "picker_id", slice_expr, ["seq"], "seq"
+        states.select("picker_id", "state", "timestamp", "seq"), "picker_id", sliced.slice_of("seq", seq_slice),
+        ["seq"], "seq"
     )
-    linked = sliced.with_previous(rows, "picker_id", w, ["seq"], ["timestamp"])
+    linked = sliced.with_previous(rows, "picker_id", w, ["seq"], ["timestamp"], single_slice=seq_slice is None)
     distinct_stats = linked.groupBy("picker_id").agg(
         F.count("*").alias("distinct_rows"),
         F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("clock_regressions"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderloom.config import DAY_MINUTES, SNAPSHOT_TIME, TARGET_ROWS_PER_BUCKET, WIP_BUCKET_MINUTES
 from orderloom.functions import day_index, time_of_day
+from orderloom.operators.sliced import auto_width
 from orderloom.operators.lifecycle import STORED_ORDERS_SQL
 
 
@@ -50,10 +51,12 @@ def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes:
     Rows with NULL ``t`` must be removed first. The output keeps every
     input column and adds the running sums.
     """
+    inside = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if bucket_minutes is None:
-        from orderloom.operators.sliced import auto_width
-
         bucket_minutes = auto_width(rows, "t", TARGET_ROWS_PER_BUCKET)
+        if bucket_minutes is None:
+            # Within the target size: one ordered pass over the whole series.
+            return rows.withColumns({out: F.sum(src).over(inside).cast("long") for out, src in sums.items()})
     width = F.lit(float(bucket_minutes))
     keyed = rows.withColumn("_bucket", F.floor(F.col("t") / width).cast("long"))
     totals = keyed.groupBy("_bucket").agg(*[F.sum(src).alias(f"_tot_{out}") for out, src in sums.items()])
