@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.config import DAY_MINUTES, SNAPSHOT_TIME
 from orderloom.functions import day_index, ratio, time_of_day
-from orderloom.operators.lifecycle import STORED_ORDERS_SQL
+from orderloom.operators.lifecycle import MERGE_ORDER_LIFECYCLE_SQL, STORED_ORDERS_SQL
 
 def _end():
     return F.col("end_pick_time")
@@ -322,3 +322,20 @@ FROM o
 def summary_sql_over(orders_sql: str) -> str:
     """The dashboard summary SQL computed over another order query."""
     return DASHBOARD_SUMMARY_SQL.replace(f"WITH o AS ({STORED_ORDERS_SQL})", f"WITH o AS ({orders_sql})")
+
+# KPIs over the up-to-date lifecycle (the stored table merged with the log).
+
+DAILY_KPIS_SQL = f"""
+SELECT CAST(floor(end_pick_time / 960) AS BIGINT) AS day, CAST(count(*) AS BIGINT) AS completed,
+       avg(end_pick_time - arrival_time) AS avg_cycle_time,
+       CAST(count(*) FILTER (WHERE end_pick_time <= due_date) AS DOUBLE) / count(*) AS prop_on_time,
+       avg(start_pick_time - arrival_time) AS avg_wait
+FROM ({MERGE_ORDER_LIFECYCLE_SQL}) WHERE end_pick_time IS NOT NULL GROUP BY 1
+"""
+
+PICKER_DAILY_WORKLOAD_SQL = f"""
+SELECT picker_id, CAST(floor(start_pick_time / 960) AS BIGINT) AS day, CAST(count(*) AS BIGINT) AS started,
+       CAST(count(end_pick_time) AS BIGINT) AS completed,
+       coalesce(sum(end_pick_time - start_pick_time), 0) AS pick_minutes
+FROM ({MERGE_ORDER_LIFECYCLE_SQL}) WHERE picker_id IS NOT NULL AND start_pick_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -24,6 +24,8 @@ CASES = {
     "overdue_open_orders": (jobs.overdue_open_orders, kpis.OVERDUE_OPEN_ORDERS_SQL),
     "order_status_as_of": (jobs.order_status_as_of, kpis.ORDER_STATUS_AS_OF_SQL),
     "queue_wait_stats": (jobs.queue_wait_stats, kpis.QUEUE_WAIT_STATS_SQL),
+    "daily_kpis": (jobs.daily_kpis, kpis.DAILY_KPIS_SQL),
+    "picker_daily_workload": (jobs.picker_daily_workload, kpis.PICKER_DAILY_WORKLOAD_SQL),
     "kpis_by_completion_shift": (jobs.kpis_by_completion_shift, kpis.KPIS_BY_COMPLETION_SHIFT_SQL),
     "lead_time_service": (jobs.lead_time_service, kpis.LEAD_TIME_SERVICE_SQL),
     "throughput_by_hour": (jobs.throughput_by_hour, kpis.THROUGHPUT_BY_HOUR_SQL),
