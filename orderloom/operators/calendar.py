@@ -97,7 +97,7 @@ def pick_fits_shift(orders: DataFrame, pickers: DataFrame, shifts: DataFrame, sk
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) used by the tests.
 SHIFT_CALENDAR_SQL = """
 SELECT shift_id, shift_name, start_time + 960.0 * d AS start_time, end_time + 960.0 * d AS end_time,
        CAST(d AS BIGINT) AS day

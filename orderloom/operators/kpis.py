@@ -227,7 +227,7 @@ def dashboard_summary(orders: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) used by the tests.
 _O = f"({STORED_ORDERS_SQL}) o"
 
 COMPLETED_ORDERS_SQL = f"""

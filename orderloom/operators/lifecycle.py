@@ -186,7 +186,7 @@ def merge_conflicts(stored: DataFrame, log: DataFrame) -> DataFrame:
     return j.select("order_id", F.explode(F.array_compact(tagged)).alias("conflict"))
 
 
-# Reference SQL (DuckDB) for the tests: the same results stated with window
+# Equivalent SQL (DuckDB) used by the tests: the same results stated with window
 # functions over the raw tables.
 CLEAN_LOG_SQL = """
 SELECT DISTINCT seq, order_id, kind,

@@ -155,7 +155,7 @@ def arrival_profile(orders: DataFrame, days: float = SNAPSHOT_TIME / DAY_MINUTES
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) used by the tests.
 _O = f"({STORED_ORDERS_SQL}) o"
 
 _VALID_ROSTER_SQL = """

@@ -208,7 +208,7 @@ def workload_spread(orders: DataFrame, pickers: DataFrame, shifts: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) used by the tests.
 _O = f"({STORED_ORDERS_SQL}) o"
 
 ROSTER_LABELS_SQL = """

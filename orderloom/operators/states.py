@@ -247,7 +247,7 @@ def merge_state_intervals(stored: DataFrame, new_states: DataFrame,
     return kept.select(*INTERVAL_COLUMNS).unionByName(rebuilt)
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) used by the tests.
 INTERVALS_SQL = """
 SELECT picker_id, seq, state, timestamp AS start_time,
        lead(timestamp) OVER w AS end_time,

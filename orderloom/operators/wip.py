@@ -263,7 +263,7 @@ def backlog_at_shift_change(orders: DataFrame, calendar: DataFrame,
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) used by the tests.
 
 ORDER_DELTAS_SQL = f"""
 WITH o AS ({STORED_ORDERS_SQL})

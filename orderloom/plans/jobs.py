@@ -522,6 +522,6 @@ def late_order_risk_model(spark, data_dir):
     return risk.late_order_risk(t.order_events(), t.pickers(), t.shifts())
 
 
-# Reference SQL (DuckDB) of the week dashboard's summary row: the dashboard
+# Equivalent SQL (DuckDB) of the week dashboard's summary row: the dashboard
 # summary over the merged lifecycle.
 WHOLE_WEEK_DASHBOARD_SQL = kpis.summary_sql_over(lifecycle.MERGE_ORDER_LIFECYCLE_SQL)

@@ -43,8 +43,8 @@ def test_wip_laws(spark, rows, width):
     # The final state of the curve is the number of unfinished orders.
     final = kpis.dashboard_summary(orders, wip.orders_in_system(orders, width)).first()["final_orders_in_system"]
     assert final == unfinished
-    reference = sorted((r[0], r[1]) for r in wip.orders_in_system(orders, 1e9).collect())
-    assert curve == reference
+    one_bucket = sorted((r[0], r[1]) for r in wip.orders_in_system(orders, 1e9).collect())
+    assert curve == one_bucket
 
 
 @SETTINGS
@@ -102,8 +102,8 @@ def test_state_shares_sum_to_one(spark, rows, slice_minutes):
         if r["proportion"] is not None:
             totals[r["picker_id"]] = totals.get(r["picker_id"], 0.0) + r["proportion"]
     assert all(math.isclose(v, 1.0, rel_tol=1e-9) for v in totals.values())
-    reference = sorted(tuple(r) for r in states.state_intervals(df, 1e9).collect())
-    assert sorted(tuple(r) for r in intervals.collect()) == reference
+    one_slice = sorted(tuple(r) for r in states.state_intervals(df, 1e9).collect())
+    assert sorted(tuple(r) for r in intervals.collect()) == one_slice
 
 
 @SETTINGS

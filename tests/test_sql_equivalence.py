@@ -1,4 +1,4 @@
-"""Each job against a reference query stated independently in SQL (DuckDB)."""
+"""Each job against an equivalent query stated independently in SQL (DuckDB)."""
 
 import pytest
 
@@ -97,7 +97,7 @@ def _folder(scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_equivalent_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = _folder(scale)
     actual = spark_rows(job(spark, str(folder)))
@@ -129,7 +129,7 @@ SLICED = {
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(SLICED))
-def test_sliced_matches_reference_sql(spark, name, scale):
+def test_sliced_matches_equivalent_sql(spark, name, scale):
     from orderloom.sources.tables import Tables
 
     build, sql = SLICED[name]
