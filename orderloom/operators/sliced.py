@@ -51,34 +51,41 @@ def slice_of(value: str, width):
 
 
 def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str], unique_col: str):
-    """Slice the rows and drop repeated deliveries (same ``unique_col``).
+    """Slice the rows and give the window spec ordering them within (key, slice).
 
-    Returns the de-duplicated rows with a ``_slice`` column and the window
-    spec ordering them within (key, slice). Rows with a NULL key are
-    dropped (the key columns are never null in the stored tables).
+    Repeated deliveries (rows equal in all columns, so equal in
+    ``unique_col`` and adjacent in this order) are dropped by the neighbour
+    lookups in the same window pass. Rows with a NULL key are dropped (the
+    key columns are never null in the stored tables).
     """
     w = Window.partitionBy(key, SLICE).orderBy(*order_cols)
     sliced = df.where(F.col(key).isNotNull() & F.col(unique_col).isNotNull()).withColumn(SLICE, slice_expr)
-    prev = F.lag(unique_col).over(w)
-    kept = (
-        sliced.withColumn("_prev_unique", prev)
-        .where(F.col("_prev_unique").isNull() | (F.col("_prev_unique") != F.col(unique_col)))
-        .drop("_prev_unique")
-    )
-    return kept, w
+    return sliced.withColumn("_unique", F.col(unique_col)), w
 
 
 def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool,
           single_slice: bool = False) -> DataFrame:
     shift = F.lead if forward else F.lag
+    # A row whose neighbour (in the lookup direction) is its own copy is a
+    # repeated delivery: drop it and keep the copy that sees the true neighbour.
+    distinct = F.col("_near_unique").isNull() | (F.col("_near_unique") != F.col("_unique"))
     if single_slice:
         # One slice per key: the window already sees each key's whole order.
-        return rows.withColumns({f"{prefix}{c}": shift(c).over(w) for c in value_cols})
-    local = rows.withColumns({f"_l_{c}": shift(c).over(w) for c in value_cols}).withColumns(
-        {"_has_link": shift(F.lit(True)).over(w), "_edge": (F.lag if forward else F.lead)(F.lit(True)).over(w).isNull()}
-    )
-    # Slice heads (forward) or tails (backward): one row per (key, slice).
-    edges = local.where(F.col("_edge")).select(key, SLICE, F.struct(*value_cols).alias("_v"))
+        return (
+            rows.withColumns({f"{prefix}{c}": shift(c).over(w) for c in value_cols})
+            .withColumn("_near_unique", shift("_unique").over(w))
+            .where(distinct)
+            .drop("_near_unique", "_unique")
+        )
+    marked = rows.withColumns({f"_l_{c}": shift(c).over(w) for c in value_cols}).withColumns({
+        "_near_unique": shift("_unique").over(w),
+        "_has_link": shift(F.lit(True)).over(w),
+        "_edge": (F.lag if forward else F.lead)(F.lit(True)).over(w).isNull(),
+    })
+    local = marked.where(distinct)
+    # Slice heads (forward) or tails (backward), one row per (key, slice),
+    # taken before dropping copies: a copy carries the same values.
+    edges = marked.where(F.col("_edge")).select(key, SLICE, F.struct(*value_cols).alias("_v"))
     per_key = Window.partitionBy(key).orderBy(SLICE)
     neighbour = edges.select(key, SLICE, shift("_v").over(per_key).alias("_nv"))
     joined = local.join(neighbour, [key, SLICE], "left")
@@ -87,7 +94,7 @@ def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forw
             f"{prefix}{c}": F.when(F.col("_has_link"), F.col(f"_l_{c}")).otherwise(F.col(f"_nv.{c}"))
             for c in value_cols
         }
-    ).drop("_nv", "_has_link", "_edge", *[f"_l_{c}" for c in value_cols])
+    ).drop("_nv", "_has_link", "_edge", "_near_unique", "_unique", *[f"_l_{c}" for c in value_cols])
 
 
 def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_",
