@@ -44,9 +44,9 @@ def auto_width(df: DataFrame, value: str, target_rows: int):
 
 
 def slice_of(value: str, width):
-    """Slice number of a row; a ``None`` width puts every row in slice 0."""
+    """Slice number of a row; ``None`` (no slicing) for a ``None`` width."""
     if width is None:
-        return F.lit(0).cast("long")
+        return None
     return F.floor(F.col(value) / F.lit(float(width))).cast("long")
 
 
@@ -58,9 +58,12 @@ def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str]
     lookups in the same window pass. Rows with a NULL key are dropped (the
     key columns are never null in the stored tables).
     """
-    w = Window.partitionBy(key, SLICE).orderBy(*order_cols)
-    sliced = df.where(F.col(key).isNotNull() & F.col(unique_col).isNotNull()).withColumn(SLICE, slice_expr)
-    return sliced.withColumn("_unique", F.col(unique_col)), w
+    kept = df.where(F.col(key).isNotNull() & F.col(unique_col).isNotNull()).withColumn("_unique", F.col(unique_col))
+    if slice_expr is None:
+        # One slice per key: partition by the key alone, so later
+        # aggregations and windows keyed by it need no further shuffle.
+        return kept, Window.partitionBy(key).orderBy(*order_cols)
+    return kept.withColumn(SLICE, slice_expr), Window.partitionBy(key, SLICE).orderBy(*order_cols)
 
 
 def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool,
