@@ -5,7 +5,6 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.operators import kpis, lifecycle, roster, states, wip
