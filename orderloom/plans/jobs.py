@@ -328,25 +328,11 @@ def merge_state_intervals(spark, data_dir, position: int | None = None, out_dir:
         position = lower_median(st.select("seq").distinct(), "seq")
     earlier = st.where(F.col("seq") <= position)
     later = st.where(F.col("seq") > position)
-    schema = states_interval_schema()
-    table = VersionedTable(spark, _out(spark, out_dir, "intervals") + "/state_intervals", schema)
+    table = VersionedTable(spark, _out(spark, out_dir, "intervals") + "/state_intervals", schemas.STATE_INTERVALS)
     stored = table.replace(states.state_intervals(earlier))
     return table.replace(states.merge_state_intervals(stored, later))
 
 
-def states_interval_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType([
-        T.StructField("picker_id", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("start_time", T.DoubleType()),
-        T.StructField("end_time", T.DoubleType()),
-        T.StructField("duration", T.DoubleType()),
-    ])
-
-
 # --- Work in process -------------------------------------------------------------------------
 
 

@@ -56,6 +56,15 @@ PICKER_STATES = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
+STATE_INTERVALS = T.StructType([
+    T.StructField("picker_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("start_time", T.DoubleType()),
+    T.StructField("end_time", T.DoubleType()),
+    T.StructField("duration", T.DoubleType()),
+])
+
 TABLES = {
     "shifts": SHIFTS,
     "skills": SKILLS,
