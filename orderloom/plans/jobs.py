@@ -17,7 +17,7 @@ from orderloom.operators import calendar, kpis, lifecycle, planning, roster, sta
 from orderloom.operators.common import lower_median
 from orderloom.sources import loaders
 from orderloom.sources.store import VersionedTable, new_output_dir
-from orderloom.sources.tables import Tables
+from orderloom.sources.tables import ORDER_TIME_COLUMNS, Tables, nan_as_null
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -161,12 +161,22 @@ def late_orders(spark, data_dir):
     return kpis.late_orders(_orders(spark, data_dir))
 
 
+def _orders_arrived_by(spark, data_dir, as_of: float):
+    """Orders that arrived by ``as_of``, filtered on the stored column.
+
+    The predicate sits below the NaN-to-NULL projection so it reaches the
+    Parquet scan; a NaN arrival fails it just as a NULL one would.
+    """
+    raw = Tables(spark, data_dir).raw("order_events").where(F.col("arrival_time") <= F.lit(float(as_of)))
+    return nan_as_null(raw, ORDER_TIME_COLUMNS)
+
+
 def overdue_open_orders(spark, data_dir, as_of: float = SNAPSHOT_TIME):
-    return kpis.overdue_open_orders(_orders(spark, data_dir), as_of)
+    return kpis.overdue_open_orders(_orders_arrived_by(spark, data_dir, as_of), as_of)
 
 
 def order_status_as_of(spark, data_dir, as_of: float = SNAPSHOT_TIME):
-    return kpis.order_status_as_of(_orders(spark, data_dir), as_of)
+    return kpis.order_status_as_of(_orders_arrived_by(spark, data_dir, as_of), as_of)
 
 
 def queue_wait_stats(spark, data_dir):

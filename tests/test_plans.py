@@ -59,3 +59,8 @@ def test_state_windows_are_sliced_when_cut(spark):
     plan = plan_of(states.state_intervals(st, slice_minutes=30.0))
     assert re.search(r"windowspecdefinition\(picker_id#\d+, _slice#\d+", plan)
     assert re.search(r"hashpartitioning\(picker_id#\d+, _slice#\d+", plan)
+
+
+def test_as_of_filter_reaches_the_scan(spark):
+    plan = plan_of(jobs.order_status_as_of(spark, str(data_root() / "sf0.001")))
+    assert "LessThanOrEqual(arrival_time,6720.0)" in plan
