@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without letters."""
+    """Leave out documents without letters, or too mixed to name a language."""
     found = identify_language(docs.select("doc_id", "text"), language_model(docs))
     return _without(docs, found.where(~sure_language()))
 

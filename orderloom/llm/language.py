@@ -50,6 +50,6 @@ def identify_language(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
     return rows.mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double"]))
 
 
-def sure_language(least: float = 0.5) -> Column:
+def sure_language(least: float = 0.3) -> Column:
     """Whether a prediction names a language with at least this probability."""
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
