@@ -54,18 +54,17 @@ def _blocks(batches, *columns):
                 found, held = [], 0
 
 
-def _pairs(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of texts one after the other: each word, the one before it, and the hash of both."""
+def _pairs(tokens: list[np.ndarray]) -> np.ndarray:
+    """A hash of each token with the one before it; texts follow one another."""
     words = np.concatenate(tokens)
-    before = np.concatenate([[_END], words[:-1]]).astype(np.uint64)
-    return words, before, mix(before * _STEP + words)
+    return mix(np.concatenate([[_END], words[:-1]]).astype(np.uint64) * _STEP + words)
 
 
 def _count(batches):
     for _, tokens in _blocks(batches):
-        words, _, pairs = _pairs(tokens)
-        for size, grams in ((1, words), (2, pairs)):
-            values, uses = np.unique(grams, return_counts=True)
+        for size, grams in ((1, np.concatenate(tokens)), (2, _pairs(tokens))):
+            places, values = pd.factorize(grams)
+            uses = np.bincount(places)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(values), size, np.int8)), pa.array(values.view(np.int64)), pa.array(uses)],
                 ["size", "gram", "uses"])
@@ -112,9 +111,8 @@ class LogFrequencyFilter:
         home = (grams % np.uint64(self.segments)).astype(np.int64)
         return (home >= self.first) & (home <= self.last)
 
-    def count(self, grams: np.ndarray) -> np.ndarray:
+    def count(self, distinct: np.ndarray) -> np.ndarray:
         """The quantised count of every n-gram whose segment is held."""
-        distinct, places = np.unique(grams, return_inverse=True)
         start = (distinct % np.uint64(self.segments) - np.uint64(self.first)) * np.uint64(SEGMENT_BITS)
         levels, left, level = np.zeros(len(distinct), int), np.arange(len(distinct)), 1
         while len(left) and len(self.bits):
@@ -123,7 +121,7 @@ class LogFrequencyFilter:
             left = left[found.all(axis=0)]
             levels[left] = level
             level += 1
-        return self.counts[levels][places]
+        return self.counts[levels]
 
 
 def _filters(counts: DataFrame, size: int):
@@ -180,36 +178,44 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     [word_filter] = _filters(counts, 1)
     word_filter = spark.sparkContext.broadcast(word_filter)
 
-    def smoothed(tokens: list[np.ndarray], pair: LogFrequencyFilter) -> pa.Array:
-        single, (after, before, pairs) = word_filter.value, _pairs(tokens)
-        ours, scores = pair.covers(pairs), np.zeros(len(pairs))
-        alone = (single.count(after[ours]) + 0.5) / spread
-        follows = np.minimum(1, pair.count(pairs[ours]) / np.maximum(1, single.count(before[ours])))
-        scores[ours] = np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * follows)
-        return pa.array(_sum_by_text(scores, tokens))
+    def smoothed(tokens: list[np.ndarray], places: np.ndarray, words: np.ndarray, pair: LogFrequencyFilter) -> pa.Array:
+        """Scores of the pairs that ``pair`` covers; token i is ``words[places[i]]``."""
+        after = word_filter.value.count(words)[places]
+        before = np.concatenate([[word_filter.value.count(np.array([_END]))[0]], after[:-1]])
+        pair_places, pairs = pd.factorize(_pairs(tokens))
+        ours = pair.covers(pairs)
+        together = np.zeros(len(pairs))
+        together[ours] = pair.count(pairs[ours])
+        follows = np.minimum(1, together[pair_places] / np.maximum(1, before))
+        scores = np.log10((1 - PAIR_WEIGHT) * (after + 0.5) / spread + PAIR_WEIGHT * follows)
+        return pa.array(_sum_by_text(np.where(ours[pair_places], scores, 0), tokens))
 
     def exact_and_smoothed(batches):
         grams, uses = common.value
         for (ids, texts), tokens in _blocks(batches, "doc_id", "text_key"):
-            found = np.concatenate(tokens).view(np.int64)
+            places, words = pd.factorize(np.concatenate(tokens))
+            found = words.view(np.int64)
             at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
             known = grams[at] == found if len(grams) else np.zeros(len(found), bool)
             logs = np.zeros(len(found))
             logs[known] = np.log10((uses[at[known]] + 0.5) / spread)
             ends = np.cumsum([len(t) for t in tokens])[:-1]
-            rare = [np.unique(f[~k], return_counts=True) for f, k in zip(np.split(found, ends), np.split(known, ends))]
+            rare = [np.unique(t[~k], return_counts=True) for t, k in zip(
+                np.split(found[places], ends), np.split(known[places], ends))]
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([
-                pa.array([uuid.uuid4().hex for _ in tokens]), ids, texts,
-                pa.array([len(t) for t in tokens], pa.int64()), pa.array(_sum_by_text(known.astype(np.int64), tokens)),
-                pa.array(_sum_by_text(logs, tokens)), smoothed(tokens, first_pairs.value),
+                pa.array([uuid.uuid4().hex for _ in tokens]), ids, texts, pa.array([len(t) for t in tokens], pa.int64()),
+                pa.array(_sum_by_text(known[places].astype(np.int64), tokens)), pa.array(_sum_by_text(logs[places], tokens)),
+                smoothed(tokens, places, words, first_pairs.value),
                 pa.array([g.tolist() for g, _ in rare], longs), pa.array([n.tolist() for _, n in rare], longs),
             ], ["row", "doc_id", "text_key", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
 
     def only_smoothed(pair_filter):
         def score(batches):
             for (texts,), tokens in _blocks(batches, "text_key"):
-                yield pa.RecordBatch.from_arrays([texts, smoothed(tokens, pair_filter.value)], ["text_key", "more"])
+                places, words = pd.factorize(np.concatenate(tokens))
+                yield pa.RecordBatch.from_arrays(
+                    [texts, smoothed(tokens, places, words, pair_filter.value)], ["text_key", "more"])
         return score
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.md5("text"))
