@@ -22,12 +22,12 @@ CORE_STATES = ("getting_order", "picking", "waiting", "off_shift")
 # Granularity of the two-level running sums and of the per-picker time
 # slices. Rows are spread over (key, slice) groups so that a busy key or a
 # burst of events never lands in a single task. ``None`` sizes the width
-# from the data with a one-row statistics pass, so that a bucket (or the
-# busiest picker's slice) holds about the target number of rows; a number
-# fixes the width in minutes.
+# from the data, so that a bucket, or a slice of a busy picker, holds about
+# the target number of rows; a number fixes the width in minutes.
 WIP_BUCKET_MINUTES = None
 STATE_SLICE_MINUTES = None
 TARGET_ROWS_PER_BUCKET = 2_000_000
+LEAST_BUCKETS = 16
 TARGET_ROWS_PER_SLICE = 1_000_000
 # Streams keep per-slice summaries, so their slice width must not change
 # between micro-batches: it is fixed.

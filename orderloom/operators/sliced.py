@@ -23,35 +23,27 @@ SLICE = "_slice"
 MIN_WIDTH = 1e-6
 
 
-def auto_width(df: DataFrame, value: str, target_rows: int):
-    """Slice width (in units of ``value``) giving at most about ``target_rows`` rows per slice.
-
-    Sized from the whole table's row count and value span in one
-    single-stage aggregation (no shuffle): even a key holding every row
-    then gets slices of about the target size. Returns ``None`` when the
-    table is within the target, meaning one slice per key suffices. Only
-    one row of statistics reaches the driver.
-    """
-    v = F.col(value)
-    row = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or lo is None or n <= target_rows:
-        return None
-    span = float(hi) - float(lo)
-    if span <= 0:
-        return None
-    return max(span * target_rows / n, MIN_WIDTH)
-
+def with_slices(df: DataFrame, key: str, value: str, target_rows: int, width: float | None = None) -> DataFrame:
+    """Add the slice number of every row.
 
-def slice_of(value: str, width):
-    """Slice number of a row; ``None`` (no slicing) for a ``None`` width."""
-    if width is None:
-        return None
-    return F.floor(F.col(value) / F.lit(float(width))).cast("long")
+    A key with more than ``target_rows`` rows is cut into slices of about that many,
+    evenly over its own span of ``value``; every other key is one slice. The row
+    counts are aggregated before their shuffle, and only busy keys are joined
+    back. A given ``width`` cuts all keys alike.
+    """
+    if width is not None:
+        return df.withColumn(SLICE, F.floor(F.col(value) / F.lit(float(width))).cast("long"))
+    busy = df.groupBy(key).agg(
+        F.count("*").alias("_rows"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    ).where(F.col("_rows") > target_rows)
+    step = F.greatest((F.col("_high") - F.col("_low")) * F.lit(float(target_rows)) / F.col("_rows"), F.lit(MIN_WIDTH))
+    busy = busy.select(key, "_low", step.alias("_width"))
+    number = F.floor((F.col(value) - F.col("_low")) / F.col("_width")).cast("long")
+    return df.join(busy, key, "left").withColumn(SLICE, F.coalesce(number, F.lit(0))).drop("_low", "_width")
 
 
-def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str], unique_col: str):
-    """Slice the rows and give the window spec ordering them within (key, slice).
+def distinct_in_order(df: DataFrame, key: str, order_cols: list[str], unique_col: str):
+    """Prepare sliced rows and give the window spec ordering them within (key, slice).
 
     Repeated deliveries (rows equal in all columns, so equal in
     ``unique_col`` and adjacent in this order) are dropped by the neighbour
@@ -59,27 +51,14 @@ def distinct_in_order(df: DataFrame, key: str, slice_expr, order_cols: list[str]
     key columns are never null in the stored tables).
     """
     kept = df.where(F.col(key).isNotNull() & F.col(unique_col).isNotNull()).withColumn("_unique", F.col(unique_col))
-    if slice_expr is None:
-        # One slice per key: partition by the key alone, so later
-        # aggregations and windows keyed by it need no further shuffle.
-        return kept, Window.partitionBy(key).orderBy(*order_cols)
-    return kept.withColumn(SLICE, slice_expr), Window.partitionBy(key, SLICE).orderBy(*order_cols)
+    return kept, Window.partitionBy(key, SLICE).orderBy(*order_cols)
 
 
-def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool,
-          single_slice: bool = False) -> DataFrame:
+def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forward: bool) -> DataFrame:
     shift = F.lead if forward else F.lag
     # A row whose neighbour (in the lookup direction) is its own copy is a
     # repeated delivery: drop it and keep the copy that sees the true neighbour.
     distinct = F.col("_near_unique").isNull() | (F.col("_near_unique") != F.col("_unique"))
-    if single_slice:
-        # One slice per key: the window already sees each key's whole order.
-        return (
-            rows.withColumns({f"{prefix}{c}": shift(c).over(w) for c in value_cols})
-            .withColumn("_near_unique", shift("_unique").over(w))
-            .where(distinct)
-            .drop("_near_unique", "_unique")
-        )
     marked = rows.withColumns({f"_l_{c}": shift(c).over(w) for c in value_cols}).withColumns({
         "_near_unique": shift("_unique").over(w),
         "_has_link": shift(F.lit(True)).over(w),
@@ -100,13 +79,11 @@ def _link(rows: DataFrame, key: str, w, value_cols: list[str], prefix: str, forw
     ).drop("_nv", "_has_link", "_edge", "_near_unique", "_unique", *[f"_l_{c}" for c in value_cols])
 
 
-def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_",
-              single_slice: bool = False):
+def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "next_"):
     """Add the values of the following row of the same key, NULL for the last."""
-    return _link(rows, key, w, value_cols, prefix, True, single_slice)
+    return _link(rows, key, w, value_cols, prefix, True)
 
 
-def with_previous(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "prev_",
-                  single_slice: bool = False):
+def with_previous(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "prev_"):
     """Add the values of the preceding row of the same key, NULL for the first."""
-    return _link(rows, key, w, value_cols, prefix, False, single_slice)
+    return _link(rows, key, w, value_cols, prefix, False)

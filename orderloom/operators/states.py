@@ -26,21 +26,17 @@ INTERVAL_COLUMNS = ["picker_id", "seq", "state", "start_time", "end_time", "dura
 
 
 def _ordered_states(states: DataFrame, slice_minutes):
-    """Distinct state rows ordered per (picker, slice); True when one slice per picker."""
-    rows = states.select("picker_id", "state", "timestamp", "seq")
-    if slice_minutes is None:
-        slice_minutes = sliced.auto_width(rows, "timestamp", TARGET_ROWS_PER_SLICE)
-    kept, w = sliced.distinct_in_order(
-        rows, "picker_id", sliced.slice_of("timestamp", slice_minutes), ["timestamp", "seq"], "seq"
-    )
-    return kept, w, slice_minutes is None
+    """Distinct state rows ordered per (picker, slice)."""
+    rows = sliced.with_slices(
+        states.select("picker_id", "state", "timestamp", "seq"), "picker_id", "timestamp", TARGET_ROWS_PER_SLICE,
+        slice_minutes)
+    return sliced.distinct_in_order(rows, "picker_id", ["timestamp", "seq"], "seq")
 
 
 def intervals_with_next_state(states: DataFrame, slice_minutes: float | None = STATE_SLICE_MINUTES) -> DataFrame:
     """State intervals plus ``next_state``, the state the picker moved to."""
-    rows, w, single = _ordered_states(states, slice_minutes)
-    linked = sliced.with_next(rows, "picker_id", w, ["timestamp", "seq"], ["timestamp", "state"],
-                              single_slice=single)
+    rows, w = _ordered_states(states, slice_minutes)
+    linked = sliced.with_next(rows, "picker_id", w, ["timestamp", "seq"], ["timestamp", "state"])
     return linked.select(
         "picker_id",
         "seq",
@@ -96,13 +92,10 @@ def state_transitions(intervals_next: DataFrame) -> DataFrame:
 def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice=None) -> DataFrame:
     """Per picker: repeated deliveries, clock regressions, odd states, roster presence."""
     raw = states.groupBy("picker_id").agg(F.count("*").alias("rows"))
-    if seq_slice is None:
-        seq_slice = sliced.auto_width(states, "seq", TARGET_ROWS_PER_SLICE)
-    rows, w = sliced.distinct_in_order(
-        states.select("picker_id", "state", "timestamp", "seq"), "picker_id", sliced.slice_of("seq", seq_slice),
-        ["seq"], "seq"
-    )
-    linked = sliced.with_previous(rows, "picker_id", w, ["seq"], ["timestamp"], single_slice=seq_slice is None)
+    cut = sliced.with_slices(
+        states.select("picker_id", "state", "timestamp", "seq"), "picker_id", "seq", TARGET_ROWS_PER_SLICE, seq_slice)
+    rows, w = sliced.distinct_in_order(cut, "picker_id", ["seq"], "seq")
+    linked = sliced.with_previous(rows, "picker_id", w, ["seq"], ["timestamp"])
     distinct_stats = linked.groupBy("picker_id").agg(
         F.count("*").alias("distinct_rows"),
         F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("clock_regressions"),
@@ -171,12 +164,15 @@ def _closed_minutes(intervals, pickers, shifts, day_minutes, horizon=None):
             F.greatest(F.col("start_time"), F.lit(0.0)).alias("start_time"),
             F.least(F.col("end_time"), F.lit(float(horizon))).alias("end_time"),
         ).where(F.col("end_time") > F.col("start_time"))
-    j = closed.join(roster_shift_pairs(pickers, shifts), "picker_id")
+    # Measured against every shift template (a handful), so that the log is summed
+    # before it meets the roster: a busy badge joins as one row per shift and state.
+    templates = shifts.select("shift_id", F.col("start_time").alias("s_start"), F.col("end_time").alias("s_end"))
     inside = on_shift_minutes(F.col("start_time"), F.col("end_time"), F.col("s_start"), F.col("s_end"), day_minutes)
-    return j.groupBy("picker_id", "shift_id", "state").agg(
+    summed = closed.join(F.broadcast(templates)).groupBy("picker_id", "shift_id", "state").agg(
         F.sum(inside).alias("on_shift_minutes"),
         F.sum(F.col("end_time") - F.col("start_time")).alias("minutes"),
     )
+    return summed.join(roster_shift_pairs(pickers, shifts).select("picker_id", "shift_id"), ["picker_id", "shift_id"])
 
 
 def state_minutes_by_shift(intervals: DataFrame, pickers: DataFrame, shifts: DataFrame,

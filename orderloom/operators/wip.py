@@ -21,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.config import DAY_MINUTES, SNAPSHOT_TIME, TARGET_ROWS_PER_BUCKET, WIP_BUCKET_MINUTES
+from orderloom.config import DAY_MINUTES, LEAST_BUCKETS, SNAPSHOT_TIME, TARGET_ROWS_PER_BUCKET, WIP_BUCKET_MINUTES
 from orderloom.functions import day_index, time_of_day
-from orderloom.operators.sliced import auto_width
 from orderloom.operators.lifecycle import STORED_ORDERS_SQL
 
 
@@ -44,6 +43,13 @@ def _changes(orders: DataFrame, closing: str) -> DataFrame:
     return orders.select(F.inline(changes)).where(F.col("t").isNotNull())
 
 
+def _bucket_width(rows: DataFrame) -> float:
+    """Minutes per bucket, for LEAST_BUCKETS or more of about TARGET_ROWS_PER_BUCKET rows at most."""
+    number, low, high = rows.agg(F.count("t"), F.min("t"), F.max("t")).first()
+    buckets = max(LEAST_BUCKETS, number / TARGET_ROWS_PER_BUCKET)
+    return max((high - low) / buckets, 1e-6) if number else 1.0
+
+
 def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Running sums over the whole series ordered by ``order_cols`` (first is ``t``).
 
@@ -51,12 +57,8 @@ def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes:
     Rows with NULL ``t`` must be removed first. The output keeps every
     input column and adds the running sums.
     """
-    inside = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if bucket_minutes is None:
-        bucket_minutes = auto_width(rows, "t", TARGET_ROWS_PER_BUCKET)
-        if bucket_minutes is None:
-            # Within the target size: one ordered pass over the whole series.
-            return rows.withColumns({out: F.sum(src).over(inside).cast("long") for out, src in sums.items()})
+        bucket_minutes = _bucket_width(rows)
     width = F.lit(float(bucket_minutes))
     keyed = rows.withColumn("_bucket", F.floor(F.col("t") / width).cast("long"))
     totals = keyed.groupBy("_bucket").agg(*[F.sum(src).alias(f"_tot_{out}") for out, src in sums.items()])
@@ -71,24 +73,30 @@ def running_sums(rows: DataFrame, order_cols: list, sums: dict, bucket_minutes:
     local = keyed.withColumns({f"_loc_{out}": F.sum(src).over(inside) for out, src in sums.items()})
     joined = local.join(offsets, "_bucket")
     return joined.withColumns(
-        {out: (F.col(f"_off_{out}") + F.col(f"_loc_{out}")).cast("long") for out in sums}
+        {out: F.col(f"_off_{out}") + F.col(f"_loc_{out}") for out in sums}
     ).drop("_bucket", *[f"_off_{o}" for o in sums], *[f"_loc_{o}" for o in sums])
 
 
 def running_count(changes: DataFrame, name: str, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
-    """Running sum of ``delta`` ordered by (t, +1 before -1), one row per change."""
+    """Running sum of ``delta`` ordered by (t, +1 before -1), one unsorted row per change."""
     ordered = [F.col("t"), F.col("delta").desc()]
-    return running_sums(changes, ordered, {name: "delta"}, bucket_minutes).select("t", name)
+    return running_sums(changes, ordered, {name: "delta"}, bucket_minutes)
+
+
+def _in_order(curve: DataFrame, name: str) -> DataFrame:
+    """The curve sorted by time; at equal times counts first rise, then fall."""
+    return curve.orderBy("t", F.col("delta").desc(), F.col("delta") * F.col(name)).select("t", name)
 
 
 def orders_in_system(orders: DataFrame, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """WIP curve: one row per arrival or completion with the running count."""
-    return running_count(_changes(orders, "end_pick_time"), "orders_in_system", bucket_minutes)
+    curve = running_count(_changes(orders, "end_pick_time"), "orders_in_system", bucket_minutes)
+    return _in_order(curve, "orders_in_system")
 
 
 def queue_depth(orders: DataFrame, bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Orders waiting for a picker: closed by the start of the pick."""
-    return running_count(_changes(orders, "start_pick_time"), "queue_depth", bucket_minutes)
+    return _in_order(running_count(_changes(orders, "start_pick_time"), "queue_depth", bucket_minutes), "queue_depth")
 
 
 def label_shifts(points: DataFrame, shifts: DataFrame, t: str = "t", day_minutes: float = DAY_MINUTES) -> DataFrame:
@@ -212,7 +220,8 @@ def wip_daily_average(orders: DataFrame, horizon: float = SNAPSHOT_TIME, day_min
     days = int(h // d)
     start = F.greatest(F.col("arrival_time"), F.lit(0.0))
     end = F.least(F.coalesce(F.col("end_pick_time"), F.lit(h)), F.lit(h))
-    spans = orders.select(start.alias("a"), end.alias("b")).where(F.col("b") > F.col("a"))
+    arrived = orders.where(F.col("arrival_time").isNotNull())
+    spans = arrived.select(start.alias("a"), end.alias("b")).where(F.col("b") > F.col("a"))
     first = day_index("a", d)
     last = (F.ceil(F.col("b") / F.lit(d)) - 1).cast("long")
     pieces = spans.select("a", "b", F.explode(F.sequence(first, F.greatest(first, last))).alias("day")).select(

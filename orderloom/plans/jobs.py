@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.config import FACT_HORIZON, SNAPSHOT_TIME
-from orderloom.operators import calendar, kpis, lifecycle, planning, roster, states, wip
+from orderloom.operators import calendar, idle, kpis, lifecycle, planning, roster, states, wip
 from orderloom.operators.common import lower_median
 from orderloom.sources import loaders
 from orderloom.sources.store import VersionedTable, new_output_dir
@@ -327,6 +327,13 @@ def picker_utilization(spark, data_dir):
     return states.picker_utilization(states.state_intervals(t.picker_states()), t.pickers(), t.shifts())
 
 
+def picker_idle_on_shift(spark, data_dir):
+    """Minutes each picker waited on shift while orders were queued."""
+    t = Tables(spark, data_dir)
+    intervals = states.state_intervals(t.picker_states())
+    return idle.picker_idle_on_shift(intervals, t.pickers(), t.shifts(), merged_lifecycle(spark, data_dir))
+
+
 def active_pickers_per_day(spark, data_dir):
     return states.active_pickers_per_day(Tables(spark, data_dir).picker_states())
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,16 +102,28 @@ class VersionedTable:
         """Write ``df`` as the next (or the given) version and return a scan of it."""
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         df.write.parquet(staging)
-        fs, _ = _fs(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        versions = self.versions()
-        if version is None:
-            version = (versions[-1] + 1) if versions else 1
-        target = self.version_path(version)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)):
-            raise RuntimeError(f"could not commit {staging} as {target}: concurrent writer?")
+        if version is not None:
+            if not self._commit(staging, version):
+                raise RuntimeError(f"version {version} of {self.path} exists already")
+            return self.read()
+        while not self._commit(staging, max(self.versions(), default=0) + 1):
+            pass  # another writer took the number: take the next one
         return self.read()
 
+    def _commit(self, staging: str, version: int) -> bool:
+        """Give the staged files their version number; False if it is taken."""
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        hadoop = jvm.org.apache.hadoop.fs
+        source, target = hadoop.Path(staging), hadoop.Path(self.version_path(version))
+        files = hadoop.FileContext.getFileContext(source.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            files.rename(source, target, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError:
+            if path_exists(self.spark, self.version_path(version)):
+                return False
+            raise
+        return True
+
 
 class KeyedChangelog:
     """Append-only upsert log; ``current()`` is one row per key.
