@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from orderloom.llm.stored import stored
 from orderloom.llm.words import hash_words, mix, split_words
 
-SEGMENT_BITS = 2**23        # bits filled, and sent to the driver, as one piece
+SEGMENT_BITS = 2**20        # bits filled, and sent to the driver, as one piece
 BITS_PER_ENTRY = 10
 PROBES = 5
 LEVEL_BASES = {1: 1.25, 2: 2.0}  # ratio of neighbouring levels for words and for pairs
 PAIR_WEIGHT = 0.3           # share of a word's probability that comes from the pair
 PORTION_BYTES = 256 * 2**20
 COMMON_WORDS = 400_000      # words whose exact counts every worker holds
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 500_000
 
 _END = np.uint64(1)         # ends every text, and stands before its first word
 _STEP = np.uint64(0x9E3779B97F4A7C15)
