@@ -86,7 +86,7 @@ def _bits(grams: np.ndarray, level: int) -> np.ndarray:
     """PROBES positions inside a segment for every n-gram at one level."""
     seeds = mix(grams + np.uint64(level * int(_STEP) % 2**64))
     steps = (seeds >> np.uint64(32)) | np.uint64(1)
-    return (seeds + np.arange(PROBES, dtype=np.uint64)[:, None] * steps) % np.uint64(SEGMENT_BITS)
+    return (seeds + np.arange(PROBES, dtype=np.uint64)[:, None] * steps) & np.uint64(SEGMENT_BITS - 1)
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
@@ -117,7 +117,7 @@ class LogFrequencyFilter:
         levels, left, level = np.zeros(len(distinct), int), np.arange(len(distinct)), 1
         while len(left) and len(self.bits):
             at = _bits(distinct[left], level) + start[left]
-            found = (self.bits[at >> np.uint64(3)] >> (np.uint64(7) - at % np.uint64(8)).astype(np.uint8)) & 1
+            found = (self.bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1
             left = left[found.all(axis=0)]
             levels[left] = level
             level += 1

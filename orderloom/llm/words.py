@@ -7,7 +7,7 @@ lower-cased.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
+import pandas as pd
 
 MEMO_WORDS = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -27,16 +27,14 @@ class Memo(dict):
         return value
 
 
-_hashes = Memo(xxhash.xxh3_64_intdigest)
-
-
 def split_words(text: str | None) -> list[bytes]:
     """The lower-cased words of a text in UTF-8; none for a missing text."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    """A 64-bit hash of every word, the same on every machine."""
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
