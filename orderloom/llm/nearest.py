@@ -23,7 +23,7 @@ DIRECTIONS = 6         # even, so that the chi-square law has a closed form
 CONFIDENCE = 0.97      # chance that a closer vector would have turned up
 LEAF_VECTORS = 64
 BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 16_384
-LEAST_BLOCKS, SMALL_BLOCK = 24, 2_048  # small tables are still spread over this many tasks
+LEAST_PARTS, SMALL_PART = 12, 128  # few queries are still spread over this many tasks
 
 
 def _chi_square(values: np.ndarray) -> np.ndarray:
@@ -113,8 +113,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20)
     rows = usable.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("asks"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     count, queries, longest = rows.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.max(norm), F.lit(1.0))).first()
-    blocks = max(1, -(-count // BLOCK_VECTORS), min(LEAST_BLOCKS, -(-count // SMALL_BLOCK)))
-    parts = max(1, -(-queries // BLOCK_QUERIES))
+    blocks = max(1, -(-count // BLOCK_VECTORS))
+    parts = max(1, -(-queries // BLOCK_QUERIES), min(LEAST_PARTS, -(-queries // SMALL_PART)))
 
     def every(number: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
