@@ -23,7 +23,7 @@ DIRECTIONS = 6         # even, so that the chi-square law has a closed form
 CONFIDENCE = 0.97      # chance that a closer vector would have turned up
 LEAF_VECTORS = 64
 BLOCK_VECTORS, BLOCK_QUERIES = 65_536, 16_384
-LEAST_PARTS, SMALL_PART = 12, 128  # few queries are still spread over this many tasks
+LEAST_PARTS, SMALL_PART = 12, 1024  # few queries are still spread over this many tasks
 
 
 def _chi_square(values: np.ndarray) -> np.ndarray:
@@ -48,47 +48,74 @@ class _Tree:
         self.low = np.array([points[leaf].min(axis=0) for leaf in self.leaves])
         self.high = np.array([points[leaf].max(axis=0) for leaf in self.leaves])
 
-    def nearest_first(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Leaves by the squared distance of their boxes, and these distances."""
-        gaps = np.maximum(0, np.maximum(self.low - point, point - self.high))
-        distances = (gaps**2).sum(axis=1)
-        order = np.argsort(distances)
-        return order, distances[order]
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance of every point (one row each) to the box of every leaf."""
+        found = np.zeros((len(points), len(self.leaves)))
+        for axis in range(points.shape[1]):
+            at = points[:, axis, None]
+            found += np.maximum(0, np.maximum(self.low[:, axis] - at, at - self.high[:, axis])) ** 2
+        return found
+
+
+class _Vectors:
+    """Vectors in the order of their ids, and the tree over their projections."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, neighbours: int, longest: float):
+        # Of equal vectors only the first few can be among the results.
+        copies = pd.Series([v.tobytes() for v in vectors])
+        useful = (copies.groupby(copies).cumcount() <= neighbours).to_numpy()
+        self.ids, self.vectors, self.neighbours, self.longest = ids[useful], vectors[useful], neighbours, longest
+        size = vectors.shape[1]
+        directions = np.random.default_rng(5).standard_normal((size + 1, DIRECTIONS))
+        filled = np.sqrt(np.maximum(0, longest**2 - (self.vectors**2).sum(axis=1)))
+        self.directions = directions[:size]
+        self.tree = _Tree(np.column_stack([self.vectors, filled]) @ directions)
+
+    def project(self, queries: np.ndarray) -> np.ndarray:
+        """Projections of the queries, brought to the length that all vectors have in the tree."""
+        return queries * (self.longest / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.directions
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> list[tuple[int, int, float]]:
+        """Results of queries that lie close together, so that they want the same leaves first."""
+        lengths = np.linalg.norm(queries, axis=1)
+        gaps = self.tree.distances(self.project(queries))
+        order = np.argsort(gaps.min(axis=0))
+        gaps = gaps[:, order]
+        # The smallest distance among the leaves from each place on.
+        unseen = np.minimum.accumulate(gaps[:, ::-1], axis=1)[:, ::-1]
+        found = [(np.zeros(0, int), np.zeros(0)) for _ in queries]
+        least, active = np.full(len(queries), -np.inf), np.arange(len(queries))
+        done, step = 0, 4
+        while done < len(order) and len(active):
+            fresh = np.concatenate([self.tree.leaves[i] for i in order[done : done + step]])
+            done, step = done + step, 2 * step
+            # Products of whole blocks differ in the last digits from those of single rows.
+            margin = 1e-12 * self.longest * lengths[active]
+            hopeful = queries[active] @ self.vectors[fresh].T >= (least[active] - margin)[:, None]
+            for i, row in zip(active, hopeful):
+                rows = fresh[row]
+                rows = rows[self.ids[rows] != query_ids[i]]
+                seen = np.concatenate([found[i][0], rows])
+                scores = np.concatenate([found[i][1], (self.vectors[rows] * queries[i]).sum(axis=1)])
+                best = np.lexsort((self.ids[seen], -scores))[: self.neighbours]
+                found[i] = seen[best], scores[best]
+                if len(best) == self.neighbours:
+                    least[i] = scores[best[-1]]
+            if done < len(order):
+                last = 2 * self.longest**2 - 2 * least[active] * self.longest / lengths[active]
+                active = active[_chi_square(unseen[active, done] / np.maximum(last, 1e-12)) < CONFIDENCE]
+        return [(q, self.ids[i], s) for q, (seen, scores) in zip(query_ids, found) for i, s in zip(seen, scores)]
 
 
 def _search(query_rows: pd.DataFrame, rows: pd.DataFrame, neighbours: int, longest: float) -> pd.DataFrame:
-    columns = ["query_id", "vec_id", "score"]
-    if query_rows.empty or rows.empty:
-        return pd.DataFrame(columns=columns)
-    rows = rows.sort_values("vec_id")
-    vectors = np.stack(rows.vector).astype(float)
-    # Of equal vectors only the first few can be among the results.
-    _, kinds = np.unique(vectors, axis=0, return_inverse=True)
-    useful = (pd.Series(kinds.ravel()).groupby(kinds.ravel()).cumcount() <= neighbours).to_numpy()
-    ids, vectors = rows.vec_id.to_numpy()[useful], vectors[useful]
-    size = vectors.shape[1]
-    directions = np.random.default_rng(5).standard_normal((size + 1, DIRECTIONS))
-    filled = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(axis=1)))
-    tree = _Tree(np.column_stack([vectors, filled]) @ directions)
     found = []
-    for query_id, query in zip(query_rows.vec_id, query_rows.vector):
-        query = query.astype(float)
-        length = math.sqrt(query @ query)
-        unit = query * (longest / length)
-        order, reached = tree.nearest_first(unit @ directions[:size])
-        seen, scores, done, step = np.zeros(0, int), np.zeros(0), 0, 4
-        while done < len(order):
-            fresh = np.concatenate([tree.leaves[i] for i in order[done : done + step]])
-            fresh = fresh[ids[fresh] != query_id]
-            seen, scores = np.concatenate([seen, fresh]), np.concatenate([scores, vectors[fresh] @ query])
-            best = np.lexsort((ids[seen], -scores))[:neighbours]
-            seen, scores, done, step = seen[best], scores[best], done + step, 2 * step
-            if len(seen) == neighbours and done < len(order):
-                last = 2 * longest**2 - 2 * scores[-1] * longest / length
-                if _chi_square(reached[done] / max(last, 1e-12)) >= CONFIDENCE:
-                    break
-        found += [(query_id, ids[i], s) for i, s in zip(seen, scores)]
-    return pd.DataFrame(found, columns=columns)
+    if len(query_rows) and len(rows):
+        rows = rows.sort_values("vec_id")
+        known = _Vectors(rows.vec_id.to_numpy(), np.stack(rows.vector).astype(float), neighbours, longest)
+        ids, queries = query_rows.vec_id.to_numpy(), np.stack(query_rows.vector).astype(float)
+        for near in _Tree(known.project(queries)).leaves:
+            found += known.search(ids[near], queries[near])
+    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
 
 def _usable(vector: str) -> Column:
