@@ -41,8 +41,15 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keep one document of each group of near copies, and one row of it where its id repeats.
+
+    Of rows with the same id, the one whose text comes first stays. Rows without an id all stay.
+    """
+    docs = _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("uses")).where("doc_id IS NOT NULL AND uses > 1")
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+    return _without(docs, repeated).union(first.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,12 +60,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that small language domains get a larger share of tokens.
 
-    Adds the fitted ``rate`` and the number ``copy`` of each repetition, from 1.
+    Adds the fitted ``rate`` and the number ``copy`` of each repetition, from 1, in place
+    of columns with these names. Rows that repeat an id share one rate.
     """
-    rates = mixing_rates(docs, docs.withColumn("label", F.col("lang"))).where("copies > 0")
-    rates = rates.dropDuplicates(["doc_id"]).select("doc_id", "rate", "copies")
-    return docs.join(rates, docs.doc_id.eqNullSafe(rates.doc_id)).drop(rates.doc_id).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+    rates = mixing_rates(docs, docs.withColumn("label", F.col("lang"))).dropDuplicates(["doc_id"]).where("copies > 0")
+    rates = rates.select("doc_id", "rate", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    docs = docs.drop("rate", "copy")
+    return docs.join(rates, docs.doc_id.eqNullSafe(rates.doc_id)).drop(rates.doc_id)
 
 
 STAGES = [
