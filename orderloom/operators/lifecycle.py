@@ -95,7 +95,11 @@ def merge_order_lifecycle(stored: DataFrame, log: DataFrame) -> DataFrame:
     """
     p = milestone_partials(log)
     s = stored.select(*ORDER_COLUMNS, F.lit(True).alias("_stored"))
-    j = s.join(p, "order_id", "full_outer")
+    return merged_rows(s.join(p, "order_id", "full_outer"))
+
+
+def merged_rows(joined: DataFrame, *extra: str) -> DataFrame:
+    """Resolve stored orders joined with their partial milestones; keeps ``extra`` columns."""
     arrived = F.col("arrival_seq").isNotNull()
     has_start = F.col("start_seq").isNotNull()
     has_end = F.col("end_seq").isNotNull()
@@ -103,7 +107,8 @@ def merge_order_lifecycle(stored: DataFrame, log: DataFrame) -> DataFrame:
     def pick(built, kept):
         return F.when(arrived, built).otherwise(kept)
 
-    return j.where(arrived | F.col("_stored").isNotNull()).select(
+    return joined.where(arrived | F.col("_stored").isNotNull()).select(
+        *extra,
         "order_id",
         pick(F.col("arrival_t"), F.col("arrival_time")).alias("arrival_time"),
         pick(F.col("arrival_due"), F.col("due_date")).alias("due_date"),

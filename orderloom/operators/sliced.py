@@ -87,3 +87,24 @@ def with_next(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: l
 def with_previous(rows: DataFrame, key: str, w, order_cols: list[str], value_cols: list[str], prefix: str = "prev_"):
     """Add the values of the preceding row of the same key, NULL for the first."""
     return _link(rows, key, w, value_cols, prefix, False)
+
+
+def running(rows: DataFrame, key: str, value: str, sums=None, peaks=None, earlier_only: bool = False) -> DataFrame:
+    """Add running sums and maxima per key, over its rows up to each row's ``value``.
+
+    ``sums`` and ``peaks`` map output names to columns. ``rows`` carry slice numbers;
+    slice totals, one row per (key, slice), bring in what lies before a slice. Rows
+    equal in ``value`` count for each other, unless ``earlier_only`` asks for lower
+    whole numbers alone. A sum over nothing is 0, a maximum NULL.
+    """
+    parts = {n: (F.sum, c) for n, c in (sums or {}).items()} | {n: (F.max, c) for n, c in (peaks or {}).items()}
+    inside = Window.partitionBy(key, SLICE).orderBy(value).rangeBetween(
+        Window.unboundedPreceding, -1 if earlier_only else Window.currentRow)
+    before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, SLICE).agg(*[f(c).alias(f"_t_{n}") for n, (f, c) in parts.items()]).select(
+        key, SLICE, *[f(f"_t_{n}").over(before).alias(f"_b_{n}") for n, (f, _) in parts.items()])
+    found = rows.withColumns({n: f(c).over(inside) for n, (f, c) in parts.items()}).join(totals, [key, SLICE])
+    return found.withColumns({
+        n: F.coalesce(n, F.lit(0)) + F.coalesce(f"_b_{n}", F.lit(0)) if f is F.sum else F.greatest(n, f"_b_{n}")
+        for n, (f, _) in parts.items()
+    }).drop(SLICE, *[f"_b_{n}" for n in parts])

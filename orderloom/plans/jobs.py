@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.config import FACT_HORIZON, SNAPSHOT_TIME
-from orderloom.operators import calendar, idle, kpis, lifecycle, planning, roster, states, wip
+from orderloom.operators import calendar, deliveries, idle, kpis, lifecycle, picks, planning, roster, states, wip
 from orderloom.operators.common import lower_median
 from orderloom.sources import loaders
 from orderloom.sources.store import VersionedTable, new_output_dir
@@ -134,6 +134,44 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.merge_conflicts(t.order_events(), t.order_log())
 
 
+def prune_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order table as it stood, half merged and merged, then drop the superseded copies."""
+    t = Tables(spark, data_dir)
+    stored, log = t.order_events(), t.order_log()
+    position = lower_median(log.select("seq").distinct(), "seq")
+    half = log.where(F.col("seq") <= F.lit(position))
+    table = VersionedTable(spark, new_output_dir(spark, "pruned") + "/order_events", schemas.ORDER_EVENTS)
+    history = [stored, lifecycle.merge_order_lifecycle(stored, half), lifecycle.merge_order_lifecycle(stored, log)]
+    held = [table.replace(orders).count() for orders in history]
+    removed = table.prune()
+    return spark.createDataFrame(
+        [(version, rows, version in removed) for version, rows in enumerate(held, 1)],
+        "version long, rows long, removed boolean")
+
+
+def order_log_replay_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery of the milestone log runs behind event time."""
+    t = Tables(spark, data_dir)
+    return deliveries.order_log_replay_lag(t.order_log(), t.log_deliveries(), t.log_delivery_rows())
+
+
+def daily_kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's KPIs as known when it closed, beside what they became."""
+    t = Tables(spark, data_dir)
+    return deliveries.daily_kpi_restatements(t.order_events(), t.order_log(), t.log_deliveries(), t.log_delivery_rows())
+
+
+def pick_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each pick the picker's own state log confirms or contradicts."""
+    intervals = states.state_intervals(Tables(spark, data_dir).picker_states())
+    return picks.pick_state_reconciliation(merged_lifecycle(spark, data_dir), intervals)
+
+
+def queue_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many older orders each picked order was picked ahead of."""
+    return picks.queue_overtakes(merged_lifecycle(spark, data_dir))
+
+
 # --- Order KPIs ---------------------------------------------------------------------
 
 

@@ -65,6 +65,17 @@ STATE_INTERVALS = T.StructType([
     T.StructField("duration", T.DoubleType()),
 ])
 
+LOG_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("feed_id", T.LongType()),
+    T.StructField("landed_at", T.DoubleType()),
+])
+
+LOG_DELIVERY_ROWS = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
 TABLES = {
     "shifts": SHIFTS,
     "skills": SKILLS,
@@ -73,6 +84,8 @@ TABLES = {
     "order_events": ORDER_EVENTS,
     "order_log": ORDER_LOG,
     "picker_states": PICKER_STATES,
+    "log_deliveries": LOG_DELIVERIES,
+    "log_delivery_rows": LOG_DELIVERY_ROWS,
 }
 
 ORDER_COLUMNS = [f.name for f in ORDER_EVENTS.fields]

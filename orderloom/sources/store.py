@@ -3,8 +3,7 @@
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``, never under a machine-local folder.
 
-``VersionedTable`` gives "replace the stored table" its atomic meaning
-without deleting anything: every write lands in a staging folder and is then
+``VersionedTable`` gives "replace the stored table" its atomic meaning: every write lands in a staging folder and is then
 renamed to the next version ``v=<n>``; readers always open the highest
 committed version, so they see the old table or the new one, never a mix.
 
@@ -71,6 +70,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._stored_here: set[int] = set()
 
     def versions(self) -> list[int]:
         fs, hpath = _fs(self.spark, self.path)
@@ -122,8 +122,23 @@ class VersionedTable:
             if path_exists(self.spark, self.version_path(version)):
                 return False
             raise
+        self._stored_here.add(version)
         return True
 
+    def prune(self) -> list[int]:
+        """Delete the superseded versions that this object has stored; returns their numbers.
+
+        The current version stays readable throughout. Versions of other writers and
+        of earlier runs are left alone.
+        """
+        current = max(self.versions(), default=0)
+        superseded = sorted(v for v in self._stored_here if v < current)
+        for version in superseded:
+            fs, hpath = _fs(self.spark, self.version_path(version))
+            fs.delete(hpath, True)
+            self._stored_here.discard(version)
+        return superseded
+
 
 class KeyedChangelog:
     """Append-only upsert log; ``current()`` is one row per key.

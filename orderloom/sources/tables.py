@@ -73,3 +73,9 @@ class Tables:
 
     def picker_states(self) -> DataFrame:
         return self.raw("picker_states")
+
+    def log_deliveries(self) -> DataFrame:
+        return self.raw("log_deliveries")
+
+    def log_delivery_rows(self) -> DataFrame:
+        return self.raw("log_delivery_rows")

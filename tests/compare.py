@@ -8,7 +8,8 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["shifts", "skills", "pickers", "roster_edits", "order_events", "order_log", "picker_states"]
+TABLES = ["shifts", "skills", "pickers", "roster_edits", "order_events", "order_log", "picker_states",
+          "log_deliveries", "log_delivery_rows"]
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderloom.operators import calendar, kpis, lifecycle, planning, roster, states, wip
+from orderloom.operators import calendar, deliveries, kpis, lifecycle, picks, planning, roster, states, wip
 from orderloom.plans import jobs
 from orderloom.sources import loaders
 from orderloom.streaming import orders as order_streams
@@ -16,6 +16,9 @@ CASES = {
     "order_lifecycle_as_of": (jobs.order_lifecycle_as_of, lifecycle.ORDER_LIFECYCLE_AS_OF_SQL),
     "lifecycle_anomalies": (jobs.lifecycle_anomalies, lifecycle.LIFECYCLE_ANOMALIES_SQL),
     "merge_conflicts": (jobs.merge_conflicts, lifecycle.MERGE_CONFLICTS_SQL),
+    "order_log_replay_lag": (jobs.order_log_replay_lag, deliveries.ORDER_LOG_REPLAY_LAG_SQL),
+    "pick_state_reconciliation": (jobs.pick_state_reconciliation, picks.PICK_STATE_RECONCILIATION_SQL),
+    "queue_overtakes": (jobs.queue_overtakes, picks.QUEUE_OVERTAKES_SQL),
     "completed_orders": (jobs.completed_orders, kpis.COMPLETED_ORDERS_SQL),
     "avg_cycle_time": (jobs.avg_cycle_time, kpis.AVG_CYCLE_TIME_SQL),
     "service_rate": (jobs.service_rate, kpis.SERVICE_RATE_SQL),
@@ -105,6 +108,10 @@ def test_matches_equivalent_sql(spark, name, scale):
     same_rows(actual, expected)
 
 
+def _merged(tables):
+    return lifecycle.merge_order_lifecycle(tables.order_events(), tables.order_log())
+
+
 # The same checks with small explicit widths, so hot keys are cut into many
 # slices and the series into many buckets, exercising the slice-boundary
 # links and the bucket offsets.
@@ -118,6 +125,15 @@ SLICED = {
         lambda t: states.state_log_quality(t.picker_states(), t.pickers(), seq_slice=997),
         states.STATE_LOG_QUALITY_SQL,
     ),
+    "order_log_replay_lag": (
+        lambda t: deliveries.order_log_replay_lag(t.order_log(), t.log_deliveries(), t.log_delivery_rows(), 50),
+        deliveries.ORDER_LOG_REPLAY_LAG_SQL,
+    ),
+    "pick_state_reconciliation": (
+        lambda t: picks.pick_state_reconciliation(_merged(t), states.state_intervals(t.picker_states()), 40),
+        picks.PICK_STATE_RECONCILIATION_SQL,
+    ),
+    "queue_overtakes": (lambda t: picks.queue_overtakes(_merged(t), 300), picks.QUEUE_OVERTAKES_SQL),
     "orders_in_system": (lambda t: wip.orders_in_system(t.order_events(), 3.0), wip.ORDERS_IN_SYSTEM_SQL),
     "queue_depth": (lambda t: wip.queue_depth(t.order_events(), 0.5), wip.QUEUE_DEPTH_SQL),
     "backlog_at_shift_change": (
