@@ -30,7 +30,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are probably toxic, as learned from the labelled ones."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity_model(docs, labels)
     return _without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
 
 

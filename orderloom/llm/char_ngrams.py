@@ -66,15 +66,36 @@ def _idf(total: int, texts: np.ndarray) -> np.ndarray:
     return np.log((1 + total) / (1 + texts) + 1).astype(np.float32)
 
 
-def labelled_sample(documents: DataFrame, per_label: int) -> tuple[list[str], list]:
-    """Texts and labels of about ``per_label`` rows for each value of ``label``.
+def _drawn(rows: DataFrame, per_label: int) -> DataFrame:
+    """About ``per_label`` rows for each value of ``label``, with the number ``draw`` that chose them.
 
     Rows are chosen by a hash of ``doc_id``, so the choice does not depend on how
-    the table is stored. Rows without a text or a label take no part.
+    the table is stored.
     """
-    rows = documents.where("text IS NOT NULL AND label IS NOT NULL").select(
-        "text", "label", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)).alias("draw"))
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)))
     counts = rows.groupBy("label").count().withColumn("share", 1_000_000 * per_label / F.col("count"))
-    chosen = rows.join(F.broadcast(counts.select("label", "share")), "label").where("draw < share").orderBy("draw", "text")
-    found = chosen.select("text", "label").collect()
+    return rows.join(F.broadcast(counts.select("label", "share")), "label").where("draw < share").drop("share")
+
+
+def labelled_sample(documents: DataFrame, per_label: int) -> tuple[list[str], list]:
+    """Texts and labels of about ``per_label`` rows for each value of ``label``.
+
+    Rows without a text or a label take no part.
+    """
+    rows = documents.where("text IS NOT NULL AND label IS NOT NULL").select("doc_id", "text", "label")
+    found = _drawn(rows, per_label).orderBy("draw", "text").select("text", "label").collect()
+    return [r.text for r in found], [r.label for r in found]
+
+
+def sample_by_labels(documents: DataFrame, labels: DataFrame, per_label: int) -> tuple[list[str], list]:
+    """Texts and labels of about ``per_label`` documents for each value in a table of labels.
+
+    ``labels`` has ``doc_id`` and ``label``. The sample is drawn there, and only its
+    ids meet the texts, so that no text is shuffled. Labels of missing documents or
+    texts give nothing; of documents that repeat an id, one counts.
+    """
+    marks = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
+    chosen = _drawn(marks, per_label).distinct()
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = texts.groupBy("doc_id", "label", "draw").agg(F.min("text").alias("text")).orderBy("draw", "text").collect()
     return [r.text for r in found], [r.label for r in found]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.char_ngrams import inverse_document_frequencies, labelled_sample, vectors
+from orderloom.llm.char_ngrams import inverse_document_frequencies, sample_by_labels, vectors
 
 SAMPLE_PER_LABEL = 1500
 TOPICS = 48
@@ -48,15 +48,15 @@ def _units(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def quality_model(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourModel:
-    """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1).
+def quality_model(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> NeighbourModel:
+    """Learn from the ``text`` of documents whose ``doc_id`` has a ``label`` (0 or 1).
 
-    Document frequencies cover every labelled row. About ``per_label`` rows of each
+    Document frequencies cover every document. About ``per_label`` documents of each
     label are kept as voters, so the model that workers receive stays within
     a few megabytes whatever the table's size.
     """
-    idf = inverse_document_frequencies(labelled)
-    texts, labels = labelled_sample(labelled, per_label)
+    idf = inverse_document_frequencies(documents)
+    texts, labels = sample_by_labels(documents, labels, per_label)
     rows = np.vstack([np.zeros((0, len(idf)), np.float32), *(r for _, r in vectors(texts, idf))])
     _, spread = np.linalg.eigh(rows @ rows.T)
     topics = rows.T @ spread[:, ::-1][:, :TOPICS]

@@ -50,7 +50,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, learned from two thirds of the labelled ones."""
     documents = _table(spark, data_dir, "documents")
     held_out = fold("doc_id", 3) == 1
-    model = toxicity_model(_labelled(spark, data_dir, documents, "toxic").where(~held_out))
+    model = toxicity_model(documents, _labels(spark, data_dir, "toxic").where(~held_out))
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good text, learned from four fifths of the labelled ones."""
     documents = _table(spark, data_dir, "documents")
     held_out = fold("doc_id", 5) == 0
-    model = quality_model(_labelled(spark, data_dir, documents, "quality").where(~held_out))
+    model = quality_model(documents.where(~held_out), _labels(spark, data_dir, "quality").where(~held_out))
     return score_quality(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
@@ -115,7 +115,6 @@ def _capture_id(column: str):
     return F.regexp_extract(column, r"urn:capture:(-?\d+):", 1).try_cast("long")
 
 
-def _labelled(spark: SparkSession, data_dir: str, documents: DataFrame, mark: str) -> DataFrame:
-    """Text of the labelled documents with one of their marks as ``label``."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col(mark).alias("label")).where("label IS NOT NULL")
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, data_dir: str, mark: str) -> DataFrame:
+    """One of the marks of the labelled documents, as ``label``."""
+    return _table(spark, data_dir, "labels").select("doc_id", F.col(mark).alias("label"))

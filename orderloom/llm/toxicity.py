@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.char_ngrams import labelled_sample
+from orderloom.llm.char_ngrams import sample_by_labels
 from orderloom.llm.words import Memo, split_words
 
 SAMPLE_PER_LABEL = 2000
@@ -96,12 +96,12 @@ class ToxicityModel:
         return mean
 
 
-def toxicity_model(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``label`` (1 toxic, 0 not).
+def toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
+    """Learn from the ``text`` of documents whose ``doc_id`` has a ``label`` (1 toxic, 0 not).
 
-    The models are fitted to about ``per_label`` rows of each label.
+    The models are fitted to about ``per_label`` documents of each label.
     """
-    texts, labels = labelled_sample(labelled, per_label)
+    texts, labels = sample_by_labels(documents, labels, per_label)
     held = [i % CALIBRATION_SHARE == 0 for i in range(len(texts))]
     words = {0: Counter(), 1: Counter()}
     for text, label, kept_back in zip(texts, labels, held):

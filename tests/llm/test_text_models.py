@@ -51,13 +51,16 @@ def labelled(rng, damage, number=160):
 ])
 def test_two_labels(spark, rng, fit, score, damage):
     rows = labelled(rng, damage)
-    model = fit(spark.createDataFrame(rows[:120], "doc_id long, text string, label int"))
+    known = spark.createDataFrame(rows[:120], "doc_id long, text string, label int")
+    marks = known.select("doc_id", "label").union(spark.createDataFrame([(None, 1), (5, None), (9999, 1)], "doc_id long, label int"))
+    model = fit(known.select("doc_id", "text"), marks)
     truth = {r[0]: r[2] for r in rows[120:]}
     found = score(spark.createDataFrame(rows[120:], "doc_id long, text string, score int"), model).collect()
     assert sum((r.score >= 0.5) == bool(truth[r.doc_id]) for r in found) >= 38
     odd = score(spark.createDataFrame(ODD, "doc_id long, text string"), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
-    empty = fit(spark.createDataFrame([], "doc_id long, text string, label int"))
+    nothing = spark.createDataFrame([], "doc_id long, text string, label int")
+    empty = fit(nothing, nothing)
     assert all(0 <= r.score <= 1 for r in score(spark.createDataFrame(ODD, "doc_id long, text string"), empty).collect())
 
 
