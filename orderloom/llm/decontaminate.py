@@ -1,15 +1,12 @@
 """Find benchmark passages in documents, also where a few words were changed.
 
-A random walk reads a word sequence and repeats or passes on each word by a random
-bit that depends on the word and the step. Two sequences a few edits apart soon
-walk in step again, so their walks differ in few places: edit distance becomes
-Hamming distance. Comparing a few sampled steps then finds similar windows by
-hash lookup, and several independent walks make up for unlucky samples.
-
-An item's windows start at each of its words, a document's at every STRIDE-th (at
-each, where an item is short), so one of them is aligned whatever the shift. A walk is followed only to its last sampled
-step; windows of all item sizes that start at a word share it. Every hit is
-checked by the exact edit distance between the whole item and the text around it.
+An item is cut into one piece more than the word edits it may have. Each edit
+touches one piece at most, so every edited copy holds at least one piece unchanged,
+wherever the edits are. Pieces have three or four words and are looked up by hash
+at every document word: no copy within the allowed edits is missed.
+
+Every hit is checked by the exact edit distance between the whole item and the text
+around it.
 """
 
 from __future__ import annotations
@@ -22,14 +19,12 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.words import Memo, mix, split_words
 
-STRIDE = 4
-WALK_STEPS = (12, 16, 20, 24)  # steps of each independent walk
-SAMPLED_STEPS = 7
-MOST_EDITS = 0.25              # word edits allowed, as a share of the item's words
+LEAST_WORDS = 12   # shorter items are not looked for
+MOST_EDITS = 0.25  # word edits allowed, as a share of the item's words
 ITEMS_AT_ONCE = 50_000
 WORDS_AT_ONCE = 1_000_000
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-_GAP = np.uint64(0)            # stands between texts; no word has this hash
+_GAP = np.uint64(0)  # stands between texts; no word has this hash
 
 
 def _word_hash(word: bytes) -> int:
@@ -47,18 +42,11 @@ def _words(text: str | None) -> np.ndarray:
     return found[found != _GAP]
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-    """One hash for each start: the words met at the sampled steps of a walk."""
-    chance = np.random.default_rng(walk)
-    steps = WALK_STEPS[walk]
-    sampled = set(chance.choice(steps, SAMPLED_STEPS, replace=False).tolist())
-    factors = chance.integers(1, 2**63, steps, dtype=np.uint64) | np.uint64(1)
-    at, found = starts.copy(), np.full(len(starts), walk, np.uint64)
-    for step in range(max(sampled) + 1):
-        met = words[at]
-        if step in sampled:
-            found = mix(found * factors[0] + met)
-        at += ((met * factors[step]) >> np.uint64(63)).astype(np.int64)
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, by its first word."""
+    found = np.full(max(0, len(words) - size + 1), size, np.uint64)
+    for i in range(size):
+        found = mix(found + words[i : i + len(found)])
     return found
 
 
@@ -77,51 +65,69 @@ def _edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(costs[end]), int(begins[end]), end
 
 
+class _Pieces:
+    """Pieces of one size by hash: the items they belong to, and where in the item they start."""
+
+    def __init__(self, size: int, keys: np.ndarray, owners: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.size, self.keys, self.owners, self.offsets = size, keys[order], owners[order], offsets[order]
+        # Most runs of a text are in no item; their first bits tell so for nearly all of them.
+        bits = (16 * len(keys)).bit_length()
+        self.shift, self.known = np.uint64(64 - bits), np.zeros(2**bits, bool)
+        self.known[self.keys >> self.shift] = True
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, item and offset in the item of every piece among ``words``."""
+        runs = _runs(words, self.size)
+        at = np.flatnonzero(self.known[runs >> self.shift])
+        first, last = np.searchsorted(self.keys, runs[at], "left"), np.searchsorted(self.keys, runs[at], "right")
+        spans = last - first
+        piece = np.repeat(first - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+        return np.repeat(at, spans), self.owners[piece], self.offsets[piece]
+
+
 class _Items:
-    """The items' windows by hash, for every walk."""
+    """The items and their pieces."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids, self.words = ids, [_words(t) for t in texts]
-        joined = np.concatenate([np.append(w, _GAP) for w in self.words] + [np.zeros(max(WALK_STEPS), np.uint64)])
-        starts = np.cumsum([0, *[len(w) + 1 for w in self.words]])
-        owners = np.repeat(np.arange(len(ids)), [len(w) for w in self.words])
-        offsets = np.concatenate([np.arange(len(w)) for w in self.words] + [np.zeros(0, int)])
-        left = np.array([len(w) for w in self.words], int)[owners] - offsets
-        shortest = min([len(w) for w in self.words if len(w) >= WALK_STEPS[0]], default=0)
-        self.stride = STRIDE if shortest >= WALK_STEPS[0] + STRIDE - 1 else 1
-        self.tables = []
-        for walk, steps in enumerate(WALK_STEPS):
-            whole = left >= steps
-            keys = _walk(joined, (starts[owners] + offsets)[whole], walk)
-            order = np.argsort(keys, kind="stable")
-            self.tables.append((keys[order], owners[whole][order], offsets[whole][order]))
+        sizes = np.array([len(w) for w in self.words], int)
+        numbers = np.where(sizes >= LEAST_WORDS, (MOST_EDITS * sizes).astype(int) + 1, 0)
+        owners = np.repeat(np.arange(len(ids)), numbers)
+        nth = np.arange(len(owners)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
+        starts, ends = (sizes[owners] * i // numbers[owners] for i in (nth, nth + 1))
+        joined, begins = np.concatenate([np.zeros(0, np.uint64), *self.words]), np.cumsum(sizes) - sizes
+        self.pieces = []
+        for size in np.unique(ends - starts).tolist():
+            some = ends - starts == size
+            keys = _runs(joined, size)[(begins[owners] + starts)[some]]
+            self.pieces.append(_Pieces(size, keys, owners[some], starts[some]))
 
     def find(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first word, number of words and edits of every passage."""
-        joined = np.concatenate([*(np.append(t, _GAP) for t in texts), np.zeros(max(WALK_STEPS), np.uint64)])
+        joined = np.concatenate([np.zeros(0, np.uint64), *(np.append(t, _GAP) for t in texts)])
         begins = np.cumsum([0, *[len(t) + 1 for t in texts]])
-        starts = np.arange(0, begins[-1], self.stride)
-        hits = set()
-        for walk, (keys, owners, offsets) in enumerate(self.tables):
-            if not len(keys):
-                continue
-            wanted = _walk(joined, starts, walk)
-            first, last = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-            for i in np.flatnonzero(last > first):
-                text = int(np.searchsorted(begins, starts[i], "right")) - 1
-                for k in range(first[i], last[i]):
-                    hits.add((text, int(owners[k]), int(starts[i] - begins[text] - offsets[k])))
+        hits = [np.zeros((0, 3), int)]
+        for pieces in self.pieces:
+            at, items, offsets = pieces.find(joined)
+            owners = np.searchsorted(begins, at, "right") - 1
+            hits.append(np.column_stack([owners, items, at - begins[owners] - offsets]))
         found, covered = set(), {}
-        for text, item, start in sorted(hits):
+        for text, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
             words = self.words[item]
             spare = int(MOST_EDITS * len(words))
             if start <= covered.get((text, item), -(10**9)):
-                continue  # the same passage, met by another window
+                continue  # the same passage, met by another piece
             low = max(0, start - spare)
-            around = texts[text][low : max(0, start) + len(words) + spare]
+            around = texts[text][low : max(0, start + len(words) + spare)]
             if (~np.isin(words, around)).sum() > spare:
                 continue  # each missing word is an edit
             edits, begin, end = _edits(words, around)
+            if 0 < edits <= spare:
+                # A piece that the item repeats may have hit too early, so that the passage was cut off.
+                first = low + begin
+                low = max(0, first - spare)
+                edits, begin, end = _edits(words, texts[text][low : first + len(words) + spare])
             if edits <= spare:
                 found.add((text, item, low + begin, end - begin, edits))
                 covered[text, item] = low + end - len(words) // 2

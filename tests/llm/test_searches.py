@@ -94,3 +94,22 @@ def test_benchmark_passages(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found if r.doc_id is not None} == expected
     assert all(r.edits <= 1 for r in found) and len(found) == len(expected) + 1
     assert benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_passages_with_a_quarter_of_the_words_edited(spark):
+    """Made-up copies with words replaced, left out or added at random places."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(3000)}"
+    items = [[word() for _ in range(size)] for size in range(12, 61)]
+    docs = []
+    for i in range(20 * len(items)):
+        copy = list(items[i % len(items)])
+        for _ in range(rng.randrange(len(copy) // 4 + 1) if i % 2 else len(copy) // 4):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = [word()] * rng.randrange(2)
+        before = [word() for _ in range(rng.randrange(30))]
+        docs.append((i, " ".join(before + copy + [word() for _ in range(rng.randrange(30))])))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % len(items)) for i in range(len(docs))]
+    assert all(r.edits <= len(items[r.item_id]) // 4 for r in found)
