@@ -2,8 +2,9 @@
 
 An item is cut into one piece more than the word edits it may have. Each edit
 touches one piece at most, so every edited copy holds at least one piece unchanged,
-wherever the edits are. Pieces have three or four words and are looked up by hash
-at every document word: no copy within the allowed edits is missed.
+wherever the edits are. Pieces have three or four words, in short items also fewer,
+and are looked up by hash at every document word: no copy within the allowed edits is
+missed.
 
 Every hit is checked by the exact edit distance between the whole item and the text
 around it.
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.words import Memo, mix, split_words
 
-LEAST_WORDS = 12   # shorter items are not looked for
 MOST_EDITS = 0.25  # word edits allowed, as a share of the item's words
 ITEMS_AT_ONCE = 50_000
 WORDS_AT_ONCE = 1_000_000
@@ -92,7 +92,7 @@ class _Items:
     def __init__(self, ids: list, texts: list[str]):
         self.ids, self.words = ids, [_words(t) for t in texts]
         sizes = np.array([len(w) for w in self.words], int)
-        numbers = np.where(sizes >= LEAST_WORDS, (MOST_EDITS * sizes).astype(int) + 1, 0)
+        numbers = np.where(sizes > 0, (MOST_EDITS * sizes).astype(int) + 1, 0)
         owners = np.repeat(np.arange(len(ids)), numbers)
         nth = np.arange(len(owners)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
         starts, ends = (sizes[owners] * i // numbers[owners] for i in (nth, nth + 1))
@@ -130,7 +130,7 @@ class _Items:
                 edits, begin, end = _edits(words, texts[text][low : first + len(words) + spare])
             if edits <= spare:
                 found.add((text, item, low + begin, end - begin, edits))
-                covered[text, item] = low + end - len(words) // 2
+                covered[text, item] = low + end - max(1, len(words) // 2)
         return sorted(found)
 
 
@@ -142,10 +142,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words that are not mere punctuation) and ``edits``, at most a quarter of the
     item's words.
 
-    Missing and empty texts hold no passage. Items of fewer than twelve words are not
-    looked for: ordinary text repeats such phrases. Repeated items and repeated
-    documents each give their own rows. Items are handed to the workers in
-    portions of ITEMS_AT_ONCE, one scan of the documents for each.
+    Missing and empty texts hold no passage. Items of fewer than four words are found
+    as exact copies only, since a quarter of their words is less than one. Repeated
+    items and repeated documents each give their own rows. Items are handed to the
+    workers in portions of ITEMS_AT_ONCE, one scan of the documents for each.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").cast("string"))
     portions = max(1, -(-items.count() // ITEMS_AT_ONCE))

@@ -113,3 +113,12 @@ def test_benchmark_passages_with_a_quarter_of_the_words_edited(spark):
     found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % len(items)) for i in range(len(docs))]
     assert all(r.edits <= len(items[r.item_id]) // 4 for r in found)
+
+
+def test_short_benchmark_items(spark):
+    items = ["yes", "Who wrote", "how old is", "where is the moon", "which of the five is not a river here"]
+    docs = ["yes yes, no", "he said who wrote it", "how very old is", "see: where was the moon", "which of the six is not a river there", "who is the"]
+    benchmark = spark.createDataFrame(list(enumerate([*items, "", "?!"])), "item_id long, text string")
+    found = benchmark_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.edits) for r in found) == [
+        (0, 0, 0, 0), (0, 0, 1, 0), (1, 1, 2, 0), (3, 3, 1, 1), (4, 4, 0, 2)]
