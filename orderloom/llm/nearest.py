@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.stored import stored
+
 DIRECTIONS = 6         # even, so that the chi-square law has a closed form
 CONFIDENCE = 0.97      # chance that a closer vector would have turned up
 LEAF_VECTORS = 64
@@ -137,7 +139,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20)
     repeat an id with the same vector count once.
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & _usable("embedding"))
-    rows = usable.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("asks"))
+    # A repeated row would take up places among the results.
+    rows = stored(usable.groupBy("vec_id", F.col("embedding").alias("vector")).agg(F.max(is_query).alias("asks")), "vectors")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     count, queries, longest = rows.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.max(norm), F.lit(1.0))).first()
     blocks = max(1, -(-count // BLOCK_VECTORS))

@@ -122,3 +122,10 @@ def test_short_benchmark_items(spark):
     found = benchmark_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), benchmark).collect()
     assert sorted((r.doc_id, r.item_id, r.first_word, r.edits) for r in found) == [
         (0, 0, 0, 0), (0, 0, 1, 0), (1, 1, 2, 0), (3, 3, 1, 1), (4, 4, 0, 2)]
+
+
+def test_repeated_vectors_take_no_places(spark):
+    rows = [(0, [1.0, 0.0])] + 3 * [(1, [9.0, 0.0])] + 30 * [(2, [8.0, 0.0])] + [(i, [8.0, 0.0]) for i in (3, 4)] + [(5, [7.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
