@@ -145,6 +145,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     member = keyed.join(copies, ["k0", "k1"])
     nodes = member.where("doc_id = node").select("node", "n_shingles", "signature")
 
+    # Different texts under one id belong to different nodes, which the id links.
+    several = member.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
+    same_id = stored(member.join(several, "doc_id").where("a < node").select("a", F.col("node").alias("b")), "same_id")
+
     pairs = stored(_rare_pairs(nodes), "pairs")
     first = pairs.groupBy("pair").agg(F.min("node").alias("first"))
     families = connected_components(pairs.join(first, "pair").select(F.col("node").alias("a"), F.col("first").alias("b")))
@@ -163,7 +167,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared_blocks = F.pmod(F.xxhash64("family"), F.lit(1 + shingles // BLOCK_SHINGLES))
     links = _links(meeting.select(
         "node", "family", F.col("node").alias("group"), F.lit(True).alias("probe"),
-        F.when(F.col("blocks") == 1, shared_blocks).otherwise(F.xxhash64("family", "meets")).alias("block")), texts)
+        F.when(F.col("blocks") == 1, shared_blocks).otherwise(F.xxhash64("family", "meets")).alias("block")), texts).union(same_id)
     groups = connected_components(links)
 
     large = members.where("blocks > 1").join(groups, "node", "left").withColumn(

@@ -65,6 +65,11 @@ def test_odd_rows(spark):
         [(None, 1, None, True), (5, 1, 4, False), (5, 1, 4, False), (4, 1, 4, True), (9, 0, 9, True)], key=str)
 
 
+def test_texts_under_one_id_join_their_groups(spark):
+    rows = [(5, "a b c"), (5, "x y z"), (7, "a b c"), (3, "x y z"), (8, "other")]
+    assert result(spark, rows) == {(5, 1, 3, False), (7, 1, 3, False), (3, 1, 3, True), (8, 1, 8, True)}
+
+
 @pytest.mark.parametrize("edges, expected", [
     ([(i, i + 1) for i in range(30)], {(i, 0) for i in range(1, 31)}),
     ([(1, 1)], set()),
