@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.char_ngrams import inverse_frequencies_of, labelled_sample
+from orderloom.llm.char_ngrams import inverse_document_frequencies, labelled_sample
 from orderloom.llm.softmax import train
 from orderloom.llm.stored import stored
 
@@ -31,6 +31,9 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     tokens by domain, in any unit; without it, natural shares are flattened so
     that small domains are seen more often. The total number of tokens stays.
 
+    The classifier learns from about SAMPLE_PER_DOMAIN labelled texts of each domain;
+    how much a feature weighs comes from all of ``documents``.
+
     ``domains`` maps each domain to the document's probability of it. ``copies``
     is the rate rounded up or down by a draw that depends on ``doc_id`` alone, so
     that its expected value is the rate. Texts without words have rate 1 and do
@@ -38,7 +41,7 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     an id are mixed row by row.
     """
     texts, labels = labelled_sample(labelled, SAMPLE_PER_DOMAIN)
-    model = train(texts, [str(x) for x in labels], inverse_frequencies_of(texts))
+    model = train(texts, [str(x) for x in labels], inverse_document_frequencies(documents))
     domains = model.labels
 
     def posteriors(batches):

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from orderloom.llm import mixture
+from orderloom.llm.char_ngrams import inverse_document_frequencies
 from orderloom.llm.language import identify_language, language_model
 from orderloom.llm.mixture import mixing_rates
 from orderloom.llm.quality import quality_model, score_quality
@@ -75,3 +78,12 @@ def test_mixture_meets_targets(spark, rng):
     odd = spark.createDataFrame(ODD, "doc_id long, text string")
     assert mixing_rates(odd, docs).count() == len(ODD)
     assert {r.rate for r in mixing_rates(odd, docs.limit(0)).collect()} == {1.0}
+
+
+def test_mixture_weighs_features_by_all_documents(spark, rng, monkeypatch):
+    docs = spark.createDataFrame([(i, sentence(rng, "aa"), "aa") for i in range(60)], "doc_id long, text string, label string")
+    seen, train = [], mixture.train
+    monkeypatch.setattr(mixture, "SAMPLE_PER_DOMAIN", 10)
+    monkeypatch.setattr(mixture, "train", lambda texts, labels, idf: seen.append(idf) or train(texts, labels, idf))
+    mixing_rates(docs, docs)
+    assert np.array_equal(seen[0], inverse_document_frequencies(docs))
