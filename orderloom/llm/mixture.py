@@ -2,13 +2,16 @@
 
 No document belongs wholly to one domain: a classifier learned from labelled rows
 gives each a probability of every domain. Nonnegative rates, how often to use a
-document, are then fitted by projected gradient steps on the weighted squared
-differences between expected and wanted domain totals. Each step needs only one
-total per domain from the cluster; the rates themselves never leave it.
+document, are then fitted: those closest to 1 that meet the targets. They follow from
+one multiplier per domain, found by Newton steps. Each step needs only the totals of
+domains and of their overlaps from the cluster; the rates themselves never leave it.
 """
 
 from __future__ import annotations
 
+import warnings
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,55 @@ from orderloom.llm.stored import stored
 SAMPLE_PER_DOMAIN = 500
 FLATTENING = 0.7     # default targets are the natural shares raised to this power
 TOLERANCE = 1e-4     # largest difference left, as a share of a domain's tokens
-MOST_STEPS = 60
+SLACK = 1e-7         # price of large multipliers, so that targets out of reach have a best fit
+
+
+def _totals(rows: DataFrame, multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Tokens of each domain, overlaps of domains among rows in use, and tokens times squared rates."""
+    size = len(multipliers)
+
+    def add(batches):
+        found = np.zeros((size + 2, size))
+        for batch in batches:
+            membership = batch.column("membership").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+            rates = np.maximum(0, 1 + membership @ multipliers)
+            tokens = batch.column("n_tokens").to_numpy(zero_copy_only=False).astype(float)
+            found[0] += (tokens * rates) @ membership
+            found[1, 0] += (tokens * rates) @ rates
+            found[2:] += (membership.T * (tokens * (rates > 0))) @ membership
+        yield pa.RecordBatch.from_arrays([pa.array(range(found.size), pa.int32()), pa.array(found.ravel())], ["place", "total"])
+
+    found = np.zeros((size + 2) * size)
+    parts = rows.select("n_tokens", "membership").mapInArrow(add, "place int, total double")
+    for place, total in parts.groupBy("place").agg(F.sum("total")).collect():
+        found[place] = total
+    found = found.reshape(size + 2, size)
+    return found[0], found[2:], found[1, 0]
+
+
+def _multipliers(rows: DataFrame, natural: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, float]:
+    """Multipliers whose rates meet the wanted totals, and the largest difference left."""
+    sizes = np.maximum(natural, 1e-6 * natural.sum())
+
+    def at(point):
+        have, overlap, squares = _totals(rows, point)
+        value = squares / 2 + SLACK * (sizes * point**2).sum() / 2 - wanted @ point
+        left = np.abs((have - wanted) / sizes).max()
+        return point, value, have + SLACK * sizes * point - wanted, overlap + np.diag(SLACK * sizes), left
+
+    now = at(np.zeros(len(natural)))
+    while now[4] >= TOLERANCE:
+        point, value, slope, curve, left = now
+        step = -np.linalg.solve(curve, slope)
+        gain, part = -(slope @ step), 1.0
+        while gain * part > 1e-12 * max(abs(value), natural.sum()):
+            now = at(point + part * step)
+            if now[1] <= value - 1e-4 * part * gain:
+                break
+            part /= 4
+        else:
+            return point, left  # no step brings the totals closer
+    return now[0], now[4]
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -30,6 +81,8 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     ``text`` and ``label``, the domain. ``targets`` gives the wanted share of
     tokens by domain, in any unit; without it, natural shares are flattened so
     that small domains are seen more often. The total number of tokens stays.
+    Where no rates meet the targets, the closest ones are used and a warning gives the
+    difference left.
 
     The classifier learns from about SAMPLE_PER_DOMAIN labelled texts of each domain;
     how much a feature weighs comes from all of ``documents``.
@@ -57,23 +110,14 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     rows = stored(documents.select("doc_id", "text").mapInArrow(
         posteriors, f"doc_id {kind}, n_tokens long, membership array<double>"), "membership")
 
-    def totals(rate):
-        sums = rows.agg(*[F.coalesce(F.sum(rate * F.col("n_tokens") * F.col("membership")[i]), F.lit(0.0)) for i in range(len(domains))])
-        return list(sums.first())
-
     rate = F.lit(1.0)
-    natural = totals(rate) if domains else []
-    if sum(natural) > 0:
-        wanted = [targets.get(d, 0.0) for d in domains] if targets else [n**FLATTENING for n in natural]
-        wanted = [w * sum(natural) / sum(wanted) for w in wanted]
-        now, least = natural, 1e-6 * sum(natural)
-        for _ in range(MOST_STEPS):
-            errors = [(have - want) / max(size, least) for have, want, size in zip(now, wanted, natural)]
-            if max(map(abs, errors)) < TOLERANCE:
-                break
-            step = sum((F.col("membership")[i] * e for i, e in enumerate(errors)), F.lit(0.0))
-            rate = F.greatest(F.lit(0.0), rate - step)
-            now = totals(rate)
+    natural = _totals(rows, np.zeros(len(domains)))[0] if domains else np.zeros(0)
+    if natural.sum() > 0:
+        wanted = np.array([targets.get(d, 0.0) for d in domains]) if targets else natural**FLATTENING
+        multipliers, left = _multipliers(rows, natural, wanted * natural.sum() / wanted.sum())
+        if left >= TOLERANCE:
+            warnings.warn(f"No rates meet the targets: up to {left:.2%} of a domain's tokens are missing or too many")
+        rate = F.greatest(F.lit(0.0), sum((F.col("membership")[i] * m for i, m in enumerate(multipliers.tolist())), rate))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) / 1_000_000
     return rows.select(
         "doc_id", "n_tokens",

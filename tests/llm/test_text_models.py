@@ -87,3 +87,19 @@ def test_mixture_weighs_features_by_all_documents(spark, rng, monkeypatch):
     monkeypatch.setattr(mixture, "train", lambda texts, labels, idf: seen.append(idf) or train(texts, labels, idf))
     mixing_rates(docs, docs)
     assert np.array_equal(seen[0], inverse_document_frequencies(docs))
+
+
+def test_mixture_of_domains_that_are_hard_to_tell_apart(spark, monkeypatch):
+    class Unsure:
+        labels = ["aa", "bb"]
+
+        def probabilities(self, texts):
+            return np.array([[0.6, 0.4] if t == "a" else [0.4, 0.6] for t in texts])
+
+    monkeypatch.setattr(mixture, "train", lambda *_: Unsure())
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "ab"[i % 2]) for i in range(100)], "doc_id long, text string, label string")
+    found = mixing_rates(docs, docs, {"aa": 0.525, "bb": 0.475}).collect()
+    assert sum(r.rate * r.domains["aa"] for r in found) == pytest.approx(52.5, rel=2e-4)
+    with pytest.warns(UserWarning, match="No rates meet the targets"):
+        found = mixing_rates(docs, docs, {"aa": 1}).collect()
+    assert all((r.rate > 0) == (r.doc_id % 2 == 0) for r in found)
