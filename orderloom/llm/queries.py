@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.centroids import cluster_vectors
 from orderloom.llm.decontaminate import benchmark_passages
 from orderloom.llm.language import identify_language, language_model
 from orderloom.llm.language_model import score_texts
+from orderloom.llm.main_text import extract_main_text
 from orderloom.llm.mixture import mixing_rates
 from orderloom.llm.near_duplicates import near_duplicates
 from orderloom.llm.nearest import nearest_vectors
@@ -106,6 +108,16 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors of 64 components in 40 clusters, after five rounds of k-means."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, seed=2)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents repeat items of the benchmark that a model will be tested on."""
     return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
