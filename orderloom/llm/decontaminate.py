@@ -32,13 +32,10 @@ def _word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) | 1 if word else 0
 
 
-_hashes = Memo(_word_hash)
-
-
-def _words(text: str | None) -> np.ndarray:
+def _words(text: str | None, hashes: Memo) -> np.ndarray:
     """Hashes of a text's words without case and outer punctuation."""
     words = split_words(text)
-    found = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     return found[found != _GAP]
 
 
@@ -90,7 +87,8 @@ class _Items:
     """The items and their pieces."""
 
     def __init__(self, ids: list, texts: list[str]):
-        self.ids, self.words = ids, [_words(t) for t in texts]
+        self.hashes = Memo(_word_hash)
+        self.ids, self.words = ids, [_words(t, self.hashes) for t in texts]
         sizes = np.array([len(w) for w in self.words], int)
         numbers = np.where(sizes > 0, (MOST_EDITS * sizes).astype(int) + 1, 0)
         owners = np.repeat(np.arange(len(ids)), numbers)
@@ -159,7 +157,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 texts, first, held = [], 0, 0
                 for i, text in enumerate(batch.column("text").to_pylist()):
-                    texts.append(_words(text))
+                    texts.append(_words(text, known.hashes))
                     held += len(texts[-1])
                     if held >= WORDS_AT_ONCE or i == batch.num_rows - 1:
                         found = known.find(texts)

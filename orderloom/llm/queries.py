@@ -53,7 +53,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     held_out = fold("doc_id", 3) == 1
     model = toxicity_model(documents, _labels(spark, data_dir, "toxic").where(~held_out))
-    return score_toxicity(documents, model).select(
+    return score_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

@@ -2,10 +2,11 @@
 
 Each model gives the letters of a word one after the other. Long letter contexts
 are counted for toxic and ordinary text apart; contexts too rare to judge fall
-back on short ones whose counts both models share. A text's evidence is the mean
-over its words of the difference of their log-likelihoods, so length does not
-count, and a logistic curve fitted on texts that neither model has read turns it
-into a probability.
+back on short ones whose counts both models share. A word speaks for toxicity by how
+far its log-likelihood under the toxic model exceeds that under the ordinary one. Small
+differences are chance and count for nothing; the mean over the text's words makes
+length not count. A logistic curve turns this evidence into a probability. It is fitted
+to all labelled texts, each judged by models that have not read it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from orderloom.llm.char_ngrams import sample_by_labels
 from orderloom.llm.words import Memo, split_words
@@ -27,16 +29,18 @@ SHARED_ORDER = 2      # n-grams up to this length are counted over both classes
 DISCOUNT = 0.75
 LETTERS = 200         # size of the alphabet that the shortest context spreads over
 NEUTRAL_WORDS = 15    # words without evidence added to each text, so that a few words alone decide little
-CALIBRATION_SHARE = 4  # every fourth labelled row fits the curve
+TELLING, CLEAR = 6.0, 12.0  # log-likelihood differences from which a word counts, and beyond which it counts no more
+FOLDS = 3             # parts of the labelled texts, each judged by models of the others
+LEAST_SLOPE = 0.1     # more evidence never makes a text less likely to be toxic
 
 
 class _Counts:
     """Kneser-Ney counts: how often an n-gram occurs or, below ORDER, after how many letters."""
 
-    def __init__(self, words: Counter):
+    def __init__(self, words: Counter, grams: Memo):
         self.uses = Counter()
         for word, times in words.items():
-            for gram in _grams(word):
+            for gram in grams[word]:
                 self.uses[gram] += times
         for length in range(ORDER, 1, -1):
             for gram in [g for g in self.uses if len(g) == length]:
@@ -91,7 +95,7 @@ class ToxicityModel:
             found = np.fromiter(map(known.__getitem__, words), float, len(words))
             # A word said again and again in a row is one statement.
             told = np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
-            return told.sum() / (len(told) + NEUTRAL_WORDS)
+            return float(np.sqrt((np.clip(told, TELLING, CLEAR) - TELLING).sum() / (len(told) + NEUTRAL_WORDS)))
 
         return mean
 
@@ -102,23 +106,32 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = SAM
     The models are fitted to about ``per_label`` documents of each label.
     """
     texts, labels = sample_by_labels(documents, labels, per_label)
-    held = [i % CALIBRATION_SHARE == 0 for i in range(len(texts))]
-    words = {0: Counter(), 1: Counter()}
-    for text, label, kept_back in zip(texts, labels, held):
-        if not kept_back:
-            words[int(label)].update(w.decode("utf-8", "replace") for w in split_words(text))
-    model = ToxicityModel(_Counts(words[1]), _Counts(words[0]), _Counts(words[0] + words[1]))
-    measure = model._evidence()
-    evidence = np.array([measure(t) for t, kept_back in zip(texts, held) if kept_back])
-    truth = np.array([label for label, kept_back in zip(labels, held) if kept_back], float)
+    words = [Counter(w.decode("utf-8", "replace") for w in split_words(t)) for t in texts]
+    truth = np.array(labels, int)
+    fold = np.zeros(len(texts), int)
+    for label in (0, 1):  # every fold gets its share of both labels
+        fold[truth == label] = np.arange((truth == label).sum()) % FOLDS
+    grams = Memo(_grams)
+    model = _fitted(words, truth, grams)
     if 0 < truth.sum() < len(truth):
-        model.slope, model.offset = _logistic_curve(evidence, truth)
+        evidence = np.zeros(len(texts))
+        for part in range(FOLDS):
+            measure = _fitted([w for w, f in zip(words, fold) if f != part], truth[fold != part], grams)._evidence()
+            evidence[fold == part] = [measure(t) for t, f in zip(texts, fold) if f == part]
+        model.slope, model.offset = _logistic_curve(evidence, truth.astype(float))
     else:
         model.slope, model.offset = 1.0, -2.0
-    del model.grams
     return model
 
 
+def _fitted(words: list[Counter], truth: np.ndarray, grams: Memo) -> ToxicityModel:
+    """Language models of the words of ordinary and of toxic texts."""
+    counts = [Counter(), Counter()]
+    for found, label in zip(words, truth):
+        counts[label].update(found)
+    return ToxicityModel(*[_Counts(c, grams) for c in (counts[1], counts[0], counts[0] + counts[1])])
+
+
 def _logistic_curve(values: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     """Slope and offset by Newton's method with a small ridge."""
     scale = values.std() or 1.0
@@ -127,21 +140,21 @@ def _logistic_curve(values: np.ndarray, truth: np.ndarray) -> tuple[float, float
         p = 1 / (1 + np.exp(-np.clip(rows @ found, -30, 30)))
         slope = rows.T @ (p - truth) + 0.01 * found
         found -= np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(2), slope)
-    return float(found[0] / scale), float(found[1])
+    return max(float(found[0] / scale), LEAST_SLOPE), float(found[1])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher for toxic text) of every document.
+    """Add ``score`` (0 to 1, higher for toxic text) to every document with a ``text``.
 
-    Missing and empty texts carry no evidence and get the curve's value at 0.
-    Rows that repeat an id are each scored by their own text.
+    Missing and empty texts carry no evidence and get the curve's value at 0. Rows that
+    repeat an id are each scored by their own text; a column named ``score`` is replaced.
     """
 
     def predict(batches):
         score = model.scorer()
         for batch in batches:
             scores = pa.array([score(t) for t in batch.column("text").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, score double")
+    rows = documents.drop("score")
+    return rows.mapInArrow(predict, T.StructType([*rows.schema.fields, T.StructField("score", T.DoubleType())]))

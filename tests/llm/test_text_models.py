@@ -103,3 +103,14 @@ def test_mixture_of_domains_that_are_hard_to_tell_apart(spark, monkeypatch):
     with pytest.warns(UserWarning, match="No rates meet the targets"):
         found = mixing_rates(docs, docs, {"aa": 1}).collect()
     assert all((r.rate > 0) == (r.doc_id % 2 == 0) for r in found)
+
+
+def test_few_labelled_texts_still_rank_toxic_ones_higher(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, "aa", 60) + (" grukko fwezzap" if i % 8 == 0 else "") for i in range(120)]  # invented slurs
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(80)], "doc_id long, label int")
+    model = toxicity_model(docs, labels)
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert model.slope > 0
+    assert min(scores[i] for i in range(80, 120) if i % 8 == 0) > max(scores[i] for i in range(80, 120) if i % 8)
