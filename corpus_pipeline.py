@@ -27,17 +27,29 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _judged(docs: DataFrame, judge, passes) -> DataFrame:
+    """The rows of ``docs`` that pass by what ``judge`` adds to them.
+
+    Other columns than the id and text are packed away meanwhile, so that their names
+    can't clash with what is added.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+    return judge(packed).where(passes).select(
+        *[c if c in ("doc_id", "text") else F.col("_others").getField(c).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are probably toxic, as learned from the labelled ones."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
     model = toxicity_model(docs, labels)
-    return _without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM))
+    return _judged(docs, lambda rows: score_toxicity(rows, model), F.col("score") < TOXIC_FROM)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without letters, or too mixed to name a language."""
-    found = identify_language(docs.select("doc_id", "text"), language_model(docs))
-    return _without(docs, found.where(~sure_language()))
+    model = language_model(docs)
+    return _judged(docs, lambda rows: identify_language(rows, model), sure_language())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
