@@ -35,16 +35,21 @@ LEAST_SLOPE = 0.1     # more evidence never makes a text less likely to be toxic
 
 
 class _Counts:
-    """Kneser-Ney counts: how often an n-gram occurs or, below ORDER, after how many letters."""
+    """Kneser-Ney counts: how often an n-gram occurs or, below ORDER, after how many letters.
 
-    def __init__(self, words: Counter, grams: Memo):
+    N-grams of more than ``longest`` letters serve to count the shorter ones and are then dropped.
+    """
+
+    def __init__(self, words: Counter, longest: int = ORDER):
         self.uses = Counter()
         for word, times in words.items():
-            for gram in grams[word]:
+            for gram in _grams(word):
                 self.uses[gram] += times
         for length in range(ORDER, 1, -1):
             for gram in [g for g in self.uses if len(g) == length]:
                 self.uses[gram[1:]] += 1
+                if length > longest:
+                    del self.uses[gram]
         self.total, self.kinds = Counter(), Counter()
         for gram, times in self.uses.items():
             self.total[gram[:-1]] += times
@@ -106,30 +111,30 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = SAM
     The models are fitted to about ``per_label`` documents of each label.
     """
     texts, labels = sample_by_labels(documents, labels, per_label)
-    words = [Counter(w.decode("utf-8", "replace") for w in split_words(t)) for t in texts]
     truth = np.array(labels, int)
     fold = np.zeros(len(texts), int)
     for label in (0, 1):  # every fold gets its share of both labels
         fold[truth == label] = np.arange((truth == label).sum()) % FOLDS
-    grams = Memo(_grams)
-    model = _fitted(words, truth, grams)
+    words = {(part, label): Counter() for part in range(FOLDS) for label in (0, 1)}
+    for text, part, label in zip(texts, fold, truth):
+        words[part, label].update(w.decode("utf-8", "replace") for w in split_words(text))
+    slope, offset = 1.0, -2.0
     if 0 < truth.sum() < len(truth):
         evidence = np.zeros(len(texts))
         for part in range(FOLDS):
-            measure = _fitted([w for w, f in zip(words, fold) if f != part], truth[fold != part], grams)._evidence()
+            measure = _fitted({k: found for k, found in words.items() if k[0] != part})._evidence()
             evidence[fold == part] = [measure(t) for t, f in zip(texts, fold) if f == part]
-        model.slope, model.offset = _logistic_curve(evidence, truth.astype(float))
-    else:
-        model.slope, model.offset = 1.0, -2.0
+            del measure
+        slope, offset = _logistic_curve(evidence, truth.astype(float))
+    model = _fitted(words)
+    model.slope, model.offset = slope, offset
     return model
 
 
-def _fitted(words: list[Counter], truth: np.ndarray, grams: Memo) -> ToxicityModel:
-    """Language models of the words of ordinary and of toxic texts."""
-    counts = [Counter(), Counter()]
-    for found, label in zip(words, truth):
-        counts[label].update(found)
-    return ToxicityModel(*[_Counts(c, grams) for c in (counts[1], counts[0], counts[0] + counts[1])])
+def _fitted(words: dict[tuple[int, int], Counter]) -> ToxicityModel:
+    """Language models of toxic and ordinary text from words by (part, label)."""
+    ordinary, toxic = (sum((found for (_, of), found in words.items() if of == label), Counter()) for label in (0, 1))
+    return ToxicityModel(_Counts(toxic), _Counts(ordinary), _Counts(toxic + ordinary, SHARED_ORDER))
 
 
 def _logistic_curve(values: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
