@@ -19,16 +19,20 @@ ORDER_KINDS = ("arrival", "pick_start", "pick_end")
 # States the picker model emits; other values are kept but reported.
 CORE_STATES = ("getting_order", "picking", "waiting", "off_shift")
 
-# Granularity of the two-level running sums and of the per-picker time
-# slices. Rows are spread over (key, slice) groups so that a busy key or a
-# burst of events never lands in a single task. ``None`` sizes the width
-# from the data, so that a bucket, or a slice of a busy picker, holds about
-# the target number of rows; a number fixes the width in minutes.
-WIP_BUCKET_MINUTES = None
-STATE_SLICE_MINUTES = None
+# Granularity of the two-level running sums and of the per-picker slices of
+# the logs. Rows are spread over (key, slice) groups so that a busy key or a
+# burst of events never lands in a single task. Fixed widths need no pass over
+# the data; ``None`` sizes them from the data, so that a bucket, or a slice of
+# a busy picker, holds about the target number of rows.
+WIP_BUCKET_MINUTES = 10.0
+STATE_SLICE_MINUTES = 240.0
+SEQ_SLICE = 1_000_000        # consecutive seq numbers in one slice
 TARGET_ROWS_PER_BUCKET = 2_000_000
 LEAST_BUCKETS = 16
 TARGET_ROWS_PER_SLICE = 1_000_000
+# Pickers are dealt over this many parts of the stored interval table; a merge
+# rewrites the parts whose pickers have new rows.
+INTERVAL_BUCKETS = 32
 # Streams keep per-slice summaries, so their slice width must not change
 # between micro-batches: it is fixed.
 STREAM_SLICE_MINUTES = 60.0

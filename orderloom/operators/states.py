@@ -16,6 +16,7 @@ from orderloom.config import (
     CORE_STATES,
     DAY_MINUTES,
     FACT_HORIZON,
+    SEQ_SLICE,
     STATE_SLICE_MINUTES,
     TARGET_ROWS_PER_SLICE,
 )
@@ -89,7 +90,7 @@ def state_transitions(intervals_next: DataFrame) -> DataFrame:
     )
 
 
-def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice=None) -> DataFrame:
+def state_log_quality(states: DataFrame, pickers: DataFrame, seq_slice: float | None = SEQ_SLICE) -> DataFrame:
     """Per picker: repeated deliveries, clock regressions, odd states, roster presence."""
     raw = states.groupBy("picker_id").agg(F.count("*").alias("rows"))
     cut = sliced.with_slices(

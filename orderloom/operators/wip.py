@@ -240,20 +240,18 @@ def wip_daily_average(orders: DataFrame, horizon: float = SNAPSHOT_TIME, day_min
 def shift_load_summary(orders: DataFrame, shifts: DataFrame, day_minutes: float = DAY_MINUTES,
                        bucket_minutes: float | None = WIP_BUCKET_MINUTES) -> DataFrame:
     """Per (day, shift): arrivals, completions and the peak WIP and queue seen."""
-    nul = F.lit(None).cast("long")
-    arrivals = orders.where(F.col("arrival_time").isNotNull()).select(
-        F.col("arrival_time").alias("t"), F.lit(1).alias("a"), F.lit(0).alias("c"), nul.alias("w"), nul.alias("q")
-    )
-    completions = orders.where(F.col("end_pick_time").isNotNull()).select(
-        F.col("end_pick_time").alias("t"), F.lit(0).alias("a"), F.lit(1).alias("c"), nul.alias("w"), nul.alias("q")
-    )
-    wip = orders_in_system(orders, bucket_minutes).select(
-        "t", F.lit(0).alias("a"), F.lit(0).alias("c"), F.col("orders_in_system").alias("w"), nul.alias("q")
-    )
-    queue = queue_depth(orders, bucket_minutes).select(
-        "t", F.lit(0).alias("a"), F.lit(0).alias("c"), nul.alias("w"), F.col("queue_depth").alias("q")
-    )
-    points = arrivals.unionByName(completions).unionByName(wip).unionByName(queue)
+    def change(t: str, wip: int, queued: int):
+        return F.struct(F.col(t).alias("t"), F.lit(wip).alias("wip"), F.lit(queued).alias("queued"))
+
+    changes = orders.select(F.inline(F.array(
+        change("arrival_time", 1, 1), change("end_pick_time", -1, 0), change("start_pick_time", 0, -1)
+    ))).where(F.col("t").isNotNull())
+    # One pass counts both: at equal times every arrival comes before the orders that leave.
+    sums = running_sums(changes, [F.col("t"), (F.col("wip") + F.col("queued")).desc()],
+                        {"in_system": "wip", "in_queue": "queued"}, bucket_minutes)
+    points = sums.select(
+        "t", (F.col("wip") == 1).cast("int").alias("a"), (F.col("wip") == -1).cast("int").alias("c"),
+        F.when(F.col("wip") != 0, F.col("in_system")).alias("w"), F.when(F.col("queued") != 0, F.col("in_queue")).alias("q"))
     labelled = label_shifts(points, shifts, "t", day_minutes).where(F.col("shift_id").isNotNull())
     return labelled.groupBy("day", "shift_id").agg(
         F.sum("a").cast("long").alias("arrivals"),

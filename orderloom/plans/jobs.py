@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.config import FACT_HORIZON, SNAPSHOT_TIME
+from orderloom.config import FACT_HORIZON, INTERVAL_BUCKETS, SNAPSHOT_TIME
 from orderloom.operators import calendar, deliveries, idle, kpis, lifecycle, picks, planning, roster, states, wip
 from orderloom.operators.common import lower_median
 from orderloom.sources import loaders
+from orderloom.sources.parts import PartTable
 from orderloom.sources.store import VersionedTable, new_output_dir
 from orderloom.sources.tables import ORDER_TIME_COLUMNS, Tables, nan_as_null
 
@@ -69,7 +70,7 @@ def ingest_picker_states(spark: SparkSession, data_dir: str, out_dir: str | None
     base = _out(spark, out_dir, "picker-states")
     return loaders.ingest_picker_states(
         Tables(spark, data_dir).raw("picker_states"),
-        VersionedTable(spark, base + "/picker_states", schemas.PICKER_STATES),
+        PartTable(spark, base + "/picker_states", schemas.PICKER_STATES),
         VersionedTable(spark, base + "/picker_states_quarantine"),
     )
 
@@ -383,9 +384,10 @@ def merge_state_intervals(spark, data_dir, position: int | None = None, out_dir:
         position = lower_median(st.select("seq").distinct(), "seq")
     earlier = st.where(F.col("seq") <= position)
     later = st.where(F.col("seq") > position)
-    table = VersionedTable(spark, _out(spark, out_dir, "intervals") + "/state_intervals", schemas.STATE_INTERVALS)
-    stored = table.replace(states.state_intervals(earlier))
-    return table.replace(states.merge_state_intervals(stored, later))
+    table = PartTable(spark, _out(spark, out_dir, "intervals") + "/state_intervals", schemas.STATE_INTERVALS,
+                      "picker_id", INTERVAL_BUCKETS)
+    loaders.merge_stored_intervals(earlier, table)
+    return loaders.merge_stored_intervals(later, table)
 
 
 # --- Work in process -------------------------------------------------------------------------

@@ -35,6 +35,8 @@ def test_restatements_match_a_merge_per_day(spark):
                 assert got == wanted or math.isclose(got, wanted, rel_tol=1e-9)
         changed += row.first_completed != row.final_completed
     assert changed
+    for table in (stored, log, landed):
+        table.unpersist()
 
 
 def test_an_event_that_lands_late_changes_only_the_final_figures(spark):

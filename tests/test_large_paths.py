@@ -39,9 +39,10 @@ def test_only_busy_keys_are_sliced(spark):
 def test_sliced_intervals_equal_whole_ones(spark, monkeypatch):
     rows = [("a" if i % 3 else "b", "s", float(i // 2), i) for i in range(90)]
     log = spark.createDataFrame(rows + rows[:9], "picker_id string, state string, timestamp double, seq long")
-    whole = sorted(map(tuple, states.state_intervals(log).collect()), key=str)
+    whole = sorted(map(tuple, states.state_intervals(log, 1000.0).collect()), key=str)
     monkeypatch.setattr(states, "TARGET_ROWS_PER_SLICE", 7)
-    assert sorted(map(tuple, states.state_intervals(log).collect()), key=str) == whole
+    for width in (None, 4.0):
+        assert sorted(map(tuple, states.state_intervals(log, width).collect()), key=str) == whole
 
 
 def test_every_invalid_row_is_reported(spark):
