@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.config import FACT_HORIZON, INTERVAL_BUCKETS, SNAPSHOT_TIME
-from orderloom.operators import calendar, deliveries, idle, kpis, lifecycle, picks, planning, roster, states, wip
+from orderloom.operators import (
+    badges, calendar, cube, deliveries, demand, idle, kpis, lifecycle, picks, planning, roster, sessions, states, waiting, wip,
+)
 from orderloom.operators.common import lower_median
 from orderloom.sources import loaders
 from orderloom.sources.parts import PartTable
@@ -247,6 +249,22 @@ def cycle_time_percentiles(spark, data_dir):
     return kpis.cycle_time_percentiles(_orders(spark, data_dir))
 
 
+def pick_wait_survival(spark, data_dir):
+    """Chance that an order waits longer than a given time for a picker, by shift of arrival."""
+    return waiting.pick_wait_survival(merged_lifecycle(spark, data_dir), Tables(spark, data_dir).shifts())
+
+
+def arrival_rate_changes(spark, data_dir):
+    """Periods in which orders arrived at an even rate."""
+    return demand.arrival_rate_changes(merged_lifecycle(spark, data_dir))
+
+
+def kpi_sketch_cube(spark, data_dir, out_dir: str | None = None):
+    """Store the KPI cube and answer every roll-up from it."""
+    built = cube.kpi_cube(merged_lifecycle(spark, data_dir), Tables(spark, data_dir).pickers())
+    return cube.roll_up(VersionedTable(spark, _out(spark, out_dir, "kpi-cube") + "/kpi_cube").replace(built))
+
+
 # --- Roster -------------------------------------------------------------------------
 
 
@@ -373,6 +391,18 @@ def picker_idle_on_shift(spark, data_dir):
     return idle.picker_idle_on_shift(intervals, t.pickers(), t.shifts(), merged_lifecycle(spark, data_dir))
 
 
+def picker_work_sessions(spark, data_dir):
+    """Unbroken work sessions of every picker."""
+    return sessions.picker_work_sessions(_intervals(spark, data_dir))
+
+
+def picker_id_variants(spark, data_dir):
+    """Logged picker ids off the roster, each with the roster id that it misspells."""
+    t = Tables(spark, data_dir)
+    logged = badges.logged_picker_ids(t.order_events(), t.order_log(), t.picker_states())
+    return badges.picker_id_variants(logged, t.pickers())
+
+
 def active_pickers_per_day(spark, data_dir):
     return states.active_pickers_per_day(Tables(spark, data_dir).picker_states())
 
@@ -565,6 +595,6 @@ def late_order_risk_model(spark, data_dir):
     return risk.late_order_risk(t.order_events(), t.pickers(), t.shifts())
 
 
-# Equivalent SQL (DuckDB) of the week dashboard's summary row: the dashboard
-# summary over the merged lifecycle.
+# Equivalent SQL (DuckDB) of reports over the merged lifecycle.
+PICK_WAIT_SURVIVAL_SQL = waiting.PICK_WAIT_SURVIVAL_SQL.format(orders=lifecycle.MERGE_ORDER_LIFECYCLE_SQL)
 WHOLE_WEEK_DASHBOARD_SQL = kpis.summary_sql_over(lifecycle.MERGE_ORDER_LIFECYCLE_SQL)

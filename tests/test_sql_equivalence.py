@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderloom.operators import calendar, deliveries, kpis, lifecycle, picks, planning, roster, states, wip
+from orderloom.operators import calendar, deliveries, kpis, lifecycle, picks, planning, roster, sessions, states, wip
 from orderloom.plans import jobs
 from orderloom.sources import loaders
 from orderloom.streaming import orders as order_streams
@@ -19,6 +19,8 @@ CASES = {
     "order_log_replay_lag": (jobs.order_log_replay_lag, deliveries.ORDER_LOG_REPLAY_LAG_SQL),
     "pick_state_reconciliation": (jobs.pick_state_reconciliation, picks.PICK_STATE_RECONCILIATION_SQL),
     "queue_overtakes": (jobs.queue_overtakes, picks.QUEUE_OVERTAKES_SQL),
+    "pick_wait_survival": (jobs.pick_wait_survival, jobs.PICK_WAIT_SURVIVAL_SQL),
+    "picker_work_sessions": (jobs.picker_work_sessions, sessions.PICKER_WORK_SESSIONS_SQL),
     "completed_orders": (jobs.completed_orders, kpis.COMPLETED_ORDERS_SQL),
     "avg_cycle_time": (jobs.avg_cycle_time, kpis.AVG_CYCLE_TIME_SQL),
     "service_rate": (jobs.service_rate, kpis.SERVICE_RATE_SQL),
