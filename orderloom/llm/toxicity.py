@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,9 @@ class _Counts:
     N-grams of more than ``longest`` letters serve to count the shorter ones and are then dropped.
     """
 
-    def __init__(self, words: Counter, longest: int = ORDER):
+    def __init__(self, *words: Counter, longest: int = ORDER):
         self.uses = Counter()
-        for word, times in words.items():
+        for word, times in chain.from_iterable(found.items() for found in words):
             for gram in _grams(word):
                 self.uses[gram] += times
         for length in range(ORDER, 1, -1):
@@ -115,26 +116,25 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = SAM
     fold = np.zeros(len(texts), int)
     for label in (0, 1):  # every fold gets its share of both labels
         fold[truth == label] = np.arange((truth == label).sum()) % FOLDS
-    words = {(part, label): Counter() for part in range(FOLDS) for label in (0, 1)}
-    for text, part, label in zip(texts, fold, truth):
-        words[part, label].update(w.decode("utf-8", "replace") for w in split_words(text))
     slope, offset = 1.0, -2.0
     if 0 < truth.sum() < len(truth):
         evidence = np.zeros(len(texts))
         for part in range(FOLDS):
-            measure = _fitted({k: found for k, found in words.items() if k[0] != part})._evidence()
+            measure = _fitted(texts, truth, fold != part)._evidence()
             evidence[fold == part] = [measure(t) for t, f in zip(texts, fold) if f == part]
             del measure
         slope, offset = _logistic_curve(evidence, truth.astype(float))
-    model = _fitted(words)
+    model = _fitted(texts, truth, fold >= 0)
     model.slope, model.offset = slope, offset
     return model
 
 
-def _fitted(words: dict[tuple[int, int], Counter]) -> ToxicityModel:
-    """Language models of toxic and ordinary text from words by (part, label)."""
-    ordinary, toxic = (sum((found for (_, of), found in words.items() if of == label), Counter()) for label in (0, 1))
-    return ToxicityModel(_Counts(toxic), _Counts(ordinary), _Counts(toxic + ordinary, SHARED_ORDER))
+def _fitted(texts: list[str], truth: np.ndarray, chosen: np.ndarray) -> ToxicityModel:
+    """Language models of the toxic and the ordinary ones among the chosen texts."""
+    ordinary, toxic = Counter(), Counter()
+    for i in np.flatnonzero(chosen):
+        (toxic if truth[i] else ordinary).update(w.decode("utf-8", "replace") for w in split_words(texts[i]))
+    return ToxicityModel(_Counts(toxic), _Counts(ordinary), _Counts(toxic, ordinary, longest=SHARED_ORDER))
 
 
 def _logistic_curve(values: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
