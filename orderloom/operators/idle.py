@@ -30,7 +30,7 @@ def _waiting_on_shift(intervals: DataFrame, shifts: DataFrame, day_minutes: floa
     templates = shifts.select("shift_id", F.col("start_time").alias("opens"), F.col("end_time").alias("closes"))
     return (
         waiting.select("picker_id", "start_time", "end_time", F.explode(days).alias("day"))
-        .join(F.broadcast(templates))
+        .join(templates)
         .select(
             "picker_id", "shift_id",
             F.greatest("start_time", F.col("opens") + F.col("day") * day).alias("begins"),

@@ -169,7 +169,7 @@ def _closed_minutes(intervals, pickers, shifts, day_minutes, horizon=None):
     # before it meets the roster: a busy badge joins as one row per shift and state.
     templates = shifts.select("shift_id", F.col("start_time").alias("s_start"), F.col("end_time").alias("s_end"))
     inside = on_shift_minutes(F.col("start_time"), F.col("end_time"), F.col("s_start"), F.col("s_end"), day_minutes)
-    summed = closed.join(F.broadcast(templates)).groupBy("picker_id", "shift_id", "state").agg(
+    summed = closed.join(templates).groupBy("picker_id", "shift_id", "state").agg(
         F.sum(inside).alias("on_shift_minutes"),
         F.sum(F.col("end_time") - F.col("start_time")).alias("minutes"),
     )
