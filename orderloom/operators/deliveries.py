@@ -1,7 +1,8 @@
 """Late deliveries of the milestone log: replay lag and restated KPIs.
 
 Scanner feeds ship the log in files, so events land after the minute they tell
-of. These reports show how far back late events reach and what they change.
+of. These reports show how far back late events reach, what they change and what each
+delivery brings.
 """
 
 from __future__ import annotations
@@ -40,15 +41,13 @@ def order_log_replay_lag(log: DataFrame, deliveries: DataFrame, delivery_rows: D
         "replay_from")
 
 
-def _order_versions(stored: DataFrame, log: DataFrame, landed: DataFrame, day_minutes: float) -> DataFrame:
-    """Every state an order was known in at the close of some day.
+def _order_versions(stored: DataFrame, events: DataFrame, stored_from) -> DataFrame:
+    """Every state an order has been known in.
 
-    A state holds from the close of day ``known_from`` until that of ``next_from``.
-    Events are folded per order and day of landing first, so that an order has at
-    most one row a day however often it was logged.
+    A state holds from ``known_from`` until ``next_from``; stored orders are known from
+    ``stored_from`` on. Events are folded per order and ``known_from`` first, so that an
+    order has at most one row for each, however often it was logged.
     """
-    closes = (F.ceil(F.col("landed_at") / F.lit(float(day_minutes))) - 1).cast("long")
-    events = clean_log(log).join(landed, "seq", "left").withColumn("known_from", F.coalesce(closes, F.lit(NEVER_LANDED)))
 
     def latest(kind: str, *values: str):
         return F.max(F.when(F.col("kind") == kind, F.struct("seq", *values))).alias(kind)
@@ -57,7 +56,7 @@ def _order_versions(stored: DataFrame, log: DataFrame, landed: DataFrame, day_mi
         latest("arrival", "t", "due_date"), latest("pick_start", "t", "picker_id"), latest("pick_end", "t"))
     kept = F.struct("arrival_time", "due_date", "start_pick_time", "end_pick_time", "picker_id").alias("kept")
     rows = folded.unionByName(
-        stored.select("order_id", F.lit(STORED_BEFORE).alias("known_from"), kept), allowMissingColumns=True)
+        stored.select("order_id", stored_from.alias("known_from"), kept), allowMissingColumns=True)
     order = Window.partitionBy("order_id").orderBy("known_from")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = rows.select(
@@ -81,7 +80,9 @@ def daily_kpi_restatements(stored: DataFrame, log: DataFrame, deliveries: DataFr
     ones the whole log. One pass over the states of each order serves all days.
     """
     landed = delivery_rows.join(deliveries, "delivery_id").groupBy("seq").agg(F.min("landed_at").alias("landed_at"))
-    done = _order_versions(stored, log, landed, day_minutes).where("end_pick_time IS NOT NULL")
+    closes = (F.ceil(F.col("landed_at") / F.lit(float(day_minutes))) - 1).cast("long")
+    events = clean_log(log).join(landed, "seq", "left").withColumn("known_from", F.coalesce(closes, F.lit(NEVER_LANDED)))
+    done = _order_versions(stored, events, F.lit(STORED_BEFORE)).where("end_pick_time IS NOT NULL")
     done = done.withColumn("day", day_index("end_pick_time", day_minutes))
     last = F.col("next_from").isNull()
     uses = {
@@ -98,6 +99,50 @@ def daily_kpi_restatements(stored: DataFrame, log: DataFrame, deliveries: DataFr
         *[measure(used).alias(f"{use}_{name}") for name, measure in measures.items() for use, used in uses.items()])
 
 
+def _position(landed_at, delivery_id):
+    return F.struct(landed_at.cast("double").alias("landed_at"), delivery_id.cast("long").alias("delivery_id"))
+
+
+def delivery_effects(stored: DataFrame, log: DataFrame, deliveries: DataFrame, delivery_rows: DataFrame,
+                     applied: DataFrame) -> DataFrame:
+    """What each delivery not yet in ``applied`` adds, changes, repeats or lacks.
+
+    Deliveries take effect in the order they landed, after all applied ones. No merge runs
+    per delivery: the states of each order are lined up by the delivery that brought them,
+    and each is compared with the one before. Listings of unknown deliveries are ignored.
+    """
+    before = F.lit(float("-inf"))
+    stored_from, applied_from = _position(before, F.lit(0)), _position(before, F.lit(1))
+    pending = deliveries.join(applied, "delivery_id", "left_anti").select(
+        "delivery_id", _position(F.col("landed_at"), F.col("delivery_id")).alias("position"))
+    known = pending.union(deliveries.join(applied, "delivery_id", "left_semi").select("delivery_id", applied_from))
+    listed = delivery_rows.join(known, "delivery_id").select("seq", "position").distinct().withColumn(
+        "known_from", F.min("position").over(Window.partitionBy("seq")))
+
+    logged = log.select("seq", F.lit(True).alias("logged")).distinct()
+    first = F.col("position") == F.col("known_from")
+    rows = listed.where(F.col("position.landed_at") > before).join(logged, "seq", "left").groupBy(F.col("position.delivery_id").alias("delivery_id")).agg(
+        F.count_if(F.col("logged") & first).alias("new_rows"), F.count_if(F.col("logged") & ~first).alias("repeated_rows"),
+        F.count_if(F.col("logged").isNull()).alias("missing_rows"))
+
+    events = clean_log(log).join(listed.where(first).select("seq", "known_from"), "seq")
+    row = F.struct("arrival_time", "due_date", "start_pick_time", "end_pick_time", "picker_id")
+    earlier = F.lag(row).over(Window.partitionBy("order_id").orderBy("known_from"))
+    changes = _order_versions(stored, events, stored_from).select("known_from.*", row.alias("row"), earlier.alias("earlier"))
+    orders = changes.where(F.col("landed_at") > before).groupBy("delivery_id").agg(
+        F.count_if(F.col("earlier").isNull()).alias("orders_added"),
+        F.count_if(F.col("earlier").isNotNull() & ~F.col("row").eqNullSafe(F.col("earlier"))).alias("orders_changed"))
+
+    counts = ["new_rows", "repeated_rows", "missing_rows", "orders_added", "orders_changed"]
+    return pending.join(rows, "delivery_id", "left").join(orders, "delivery_id", "left").select(
+        "delivery_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
+def landed_log(log: DataFrame, deliveries: DataFrame, delivery_rows: DataFrame) -> DataFrame:
+    """The log rows that some known delivery has shipped."""
+    return log.join(delivery_rows.join(deliveries, "delivery_id", "left_semi"), "seq", "left_semi")
+
+
 # Equivalent SQL (DuckDB) used by the tests.
 ORDER_LOG_REPLAY_LAG_SQL = """
 WITH entries AS (

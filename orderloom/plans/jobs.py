@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.config import FACT_HORIZON, INTERVAL_BUCKETS, SNAPSHOT_TIME
 from orderloom.operators import (
-    badges, calendar, cube, deliveries, demand, idle, kpis, lifecycle, picks, planning, roster, sessions, states, waiting, wip,
+    badges, calendar, cube, deliveries, demand, idle, kpis, lifecycle, picks, planning, roster, sessions, staffing, states,
+    suggestions, waiting, wip,
 )
 from orderloom.operators.common import lower_median
 from orderloom.sources import loaders
@@ -158,6 +159,16 @@ def order_log_replay_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.order_log_replay_lag(t.order_log(), t.log_deliveries(), t.log_delivery_rows())
 
 
+def apply_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply scanner deliveries to the order table as they landed, and record what each one brought."""
+    t = Tables(spark, data_dir)
+    base = _out(spark, out_dir, "deliveries")
+    return loaders.apply_deliveries(
+        t.order_events(), t.order_log(), t.log_deliveries(), t.log_delivery_rows(),
+        VersionedTable(spark, base + "/order_events", schemas.ORDER_EVENTS),
+        VersionedTable(spark, base + "/applied_deliveries", schemas.APPLIED_DELIVERIES))
+
+
 def daily_kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's KPIs as known when it closed, beside what they became."""
     t = Tables(spark, data_dir)
@@ -286,6 +297,12 @@ def picker_profiles(spark, data_dir, out_dir: str | None = None):
     return profiles
 
 
+def suggest_roster_entries(spark, data_dir):
+    """The shift and skill that logged picks suggest for pickers without a sound roster entry."""
+    t = Tables(spark, data_dir)
+    return suggestions.suggest_roster_entries(merged_lifecycle(spark, data_dir), t.pickers(), t.shifts(), t.skills())
+
+
 def roster_validation(spark, data_dir):
     t = Tables(spark, data_dir)
     return roster.roster_validation(t.pickers(), t.shifts(), t.skills())
@@ -391,6 +408,11 @@ def picker_idle_on_shift(spark, data_dir):
     return idle.picker_idle_on_shift(intervals, t.pickers(), t.shifts(), merged_lifecycle(spark, data_dir))
 
 
+def late_order_staffing(spark, data_dir):
+    """How many pickers waited, worked or were off shift while each late order queued."""
+    return staffing.late_order_staffing(merged_lifecycle(spark, data_dir), _intervals(spark, data_dir))
+
+
 def picker_work_sessions(spark, data_dir):
     """Unbroken work sessions of every picker."""
     return sessions.picker_work_sessions(_intervals(spark, data_dir))
@@ -596,5 +618,8 @@ def late_order_risk_model(spark, data_dir):
 
 
 # Equivalent SQL (DuckDB) of reports over the merged lifecycle.
+SUGGEST_ROSTER_ENTRIES_SQL = suggestions.SUGGEST_ROSTER_ENTRIES_SQL.format(orders=lifecycle.MERGE_ORDER_LIFECYCLE_SQL)
+LATE_ORDER_STAFFING_SQL = staffing.LATE_ORDER_STAFFING_SQL.format(
+    orders=lifecycle.MERGE_ORDER_LIFECYCLE_SQL, intervals=states.STATE_INTERVALS_SQL)
 PICK_WAIT_SURVIVAL_SQL = waiting.PICK_WAIT_SURVIVAL_SQL.format(orders=lifecycle.MERGE_ORDER_LIFECYCLE_SQL)
 WHOLE_WEEK_DASHBOARD_SQL = kpis.summary_sql_over(lifecycle.MERGE_ORDER_LIFECYCLE_SQL)

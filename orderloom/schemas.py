@@ -71,6 +71,11 @@ LOG_DELIVERIES = T.StructType([
     T.StructField("landed_at", T.DoubleType()),
 ])
 
+APPLIED_DELIVERIES = T.StructType([
+    T.StructField(name, T.LongType())
+    for name in ("delivery_id", "new_rows", "repeated_rows", "missing_rows", "orders_added", "orders_changed")
+])
+
 LOG_DELIVERY_ROWS = T.StructType([
     T.StructField("delivery_id", T.LongType()),
     T.StructField("seq", T.LongType()),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.operators import deliveries, kpis, lifecycle, picks
 from orderloom.plans import jobs
+from orderloom.sources import loaders
 from orderloom.sources.store import VersionedTable
 from orderloom.sources.tables import Tables
 from tests.conftest import data_root
@@ -50,6 +51,51 @@ def test_an_event_that_lands_late_changes_only_the_final_figures(spark):
             (0, first, 1, 10.0 if first else None, 10.0, 1.0 if first else None, 1.0)]
 
 
+def draw_log(draw, orders, size):
+    """Made-up milestone rows of few orders, with repeats and unknown kinds."""
+    rows = []
+    for seq in range(size):
+        kind = str(draw.choice(["arrival", "pick_start", "pick_end", "pick_cancel"], p=[0.3, 0.3, 0.3, 0.1]))
+        t = float(draw.integers(0, 9)) if draw.random() < 0.9 else None
+        rows.append((seq, str(draw.choice(orders)), kind, t, 50.0 if kind == "arrival" else None, "p" if kind == "pick_start" else None))
+    return rows + rows[:5]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_each_delivery_has_the_effect_of_a_merge(spark, scratch_dir, seed):
+    draw = np.random.default_rng(seed)
+    names = [f"o{i}" for i in range(12)]
+    stored = spark.createDataFrame([(n, 0.0, 9.0, None, None, None) for n in names[:5]], ORDER_SCHEMA)
+    log = draw_log(draw, names, 40)
+    landings = [(int(i), 1, float(draw.integers(0, 4))) for i in draw.permutation(7)]
+    listed = [(int(draw.integers(0, 9)), int(draw.integers(0, 45))) for _ in range(60)]
+    listed = [(d, s) for d, s in listed if d != 3] * 2  # delivery 3 is empty; 7 and 8 are unknown
+
+    def orders_after(seqs):
+        known = spark.createDataFrame([r for r in log if r[0] in seqs], schemas.ORDER_LOG)
+        return {r.order_id: r for r in lifecycle.merge_order_lifecycle(stored, known).collect()}
+
+    seen, now, expected = set(), orders_after(()), {}
+    for delivery, _, _ in sorted(landings, key=lambda d: (d[2], d[0])):
+        seqs = {s for d, s in listed if d == delivery}
+        there = {s for s in seqs if s < 40}
+        after = orders_after(seen | there)
+        expected[delivery] = (len(there - seen), len(there & seen), len(seqs - there), len(after.keys() - now.keys()),
+                              sum(after[o] != now[o] for o in now))
+        seen, now = seen | there, after
+
+    tables = [VersionedTable(spark, f"{scratch_dir}/applied-{seed}/{name}", schema)
+              for name, schema in (("orders", ORDER_SCHEMA), ("applied", schemas.APPLIED_DELIVERIES))]
+    rows = spark.createDataFrame(listed, schemas.LOG_DELIVERY_ROWS)
+    first = max(at for _, _, at in landings)
+    for part in ([d for d in landings if d[2] < first], landings, landings):  # in two runs, then nothing new
+        shipped = spark.createDataFrame(part, schemas.LOG_DELIVERIES)
+        found = loaders.apply_deliveries(stored, spark.createDataFrame(log, schemas.ORDER_LOG), shipped, rows, *tables)
+        assert {r[0]: tuple(r)[1:] for r in found.collect()} == {d: expected[d] for d, _, _ in part}
+    assert {r.order_id: r for r in tables[0].read().collect()} == now
+    assert [t.versions() for t in tables] == [[1, 2], [1, 2]]
+
+
 def test_replay_starts_at_the_earliest_late_event(spark):
     log = spark.createDataFrame(
         [(s, "a", "arrival", t, None, None) for s, t in ((1, 50.0), (2, 30.0), (3, 40.0), (4, 60.0), (5, None))], schemas.ORDER_LOG)

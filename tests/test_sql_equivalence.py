@@ -20,6 +20,8 @@ CASES = {
     "pick_state_reconciliation": (jobs.pick_state_reconciliation, picks.PICK_STATE_RECONCILIATION_SQL),
     "queue_overtakes": (jobs.queue_overtakes, picks.QUEUE_OVERTAKES_SQL),
     "pick_wait_survival": (jobs.pick_wait_survival, jobs.PICK_WAIT_SURVIVAL_SQL),
+    "suggest_roster_entries": (jobs.suggest_roster_entries, jobs.SUGGEST_ROSTER_ENTRIES_SQL),
+    "late_order_staffing": (jobs.late_order_staffing, jobs.LATE_ORDER_STAFFING_SQL),
     "picker_work_sessions": (jobs.picker_work_sessions, sessions.PICKER_WORK_SESSIONS_SQL),
     "completed_orders": (jobs.completed_orders, kpis.COMPLETED_ORDERS_SQL),
     "avg_cycle_time": (jobs.avg_cycle_time, kpis.AVG_CYCLE_TIME_SQL),
