@@ -30,6 +30,9 @@ SEQ_SLICE = 1_000_000        # consecutive seq numbers in one slice
 TARGET_ROWS_PER_BUCKET = 2_000_000
 LEAST_BUCKETS = 16
 TARGET_ROWS_PER_SLICE = 1_000_000
+# The stored state table has a part for each range of this many seq numbers; new rows
+# are compared with the parts that they belong to.
+STATE_PART_SEQS = 50_000_000
 # Pickers are dealt over this many parts of the stored interval table; a merge
 # rewrites the parts whose pickers have new rows.
 INTERVAL_BUCKETS = 32
@@ -40,3 +43,5 @@ STREAM_SLICE_MINUTES = 60.0
 # Streaming changelogs are compacted into a snapshot every this many
 # micro-batches, so per-batch reads stay proportional to the live keys.
 COMPACT_EVERY_BATCHES = 10
+# Parts of a stored table are joined when micro-batches have left more folders in them.
+MOST_FOLDERS_PER_PART = 50

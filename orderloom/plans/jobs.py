@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.config import FACT_HORIZON, INTERVAL_BUCKETS, SNAPSHOT_TIME
+from orderloom.config import FACT_HORIZON, INTERVAL_BUCKETS, SNAPSHOT_TIME, STATE_PART_SEQS
 from orderloom.operators import (
     badges, calendar, cube, deliveries, demand, idle, kpis, lifecycle, picks, planning, roster, sessions, staffing, states,
     suggestions, waiting, wip,
@@ -73,7 +73,7 @@ def ingest_picker_states(spark: SparkSession, data_dir: str, out_dir: str | None
     base = _out(spark, out_dir, "picker-states")
     return loaders.ingest_picker_states(
         Tables(spark, data_dir).raw("picker_states"),
-        PartTable(spark, base + "/picker_states", schemas.PICKER_STATES),
+        PartTable(spark, base + "/picker_states", schemas.PICKER_STATES, "seq", width=STATE_PART_SEQS),
         VersionedTable(spark, base + "/picker_states_quarantine"),
     )
 

@@ -148,13 +148,18 @@ class KeyedChangelog:
     being the live rows through batch ``n - 1``. Reads start from the
     newest usable snapshot and prune the log to the batches after it, so
     their cost follows the number of live keys, not the number of batches.
+
+    A key's row is that of its latest batch. ``decided_by`` names, for columns that
+    are merged one by one instead, the column whose highest value decides.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
+                 decided_by: dict[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.decided_by = decided_by or {}
         self.base = VersionedTable(spark, self.path + "/base", self._stored_schema())
 
     @property
@@ -170,17 +175,17 @@ class KeyedChangelog:
     def exists(self) -> bool:
         return path_exists(self.spark, self.log_path) or bool(self.base.versions())
 
+    def tagged(self, changes: DataFrame, batch_id: int, deleted=None) -> DataFrame:
+        """Changed rows as the log stores them."""
+        flag = F.lit(False) if deleted is None else deleted
+        return changes.withColumn(DELETED_COLUMN, flag.cast("boolean")).select(
+            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields], DELETED_COLUMN,
+            F.lit(int(batch_id)).cast("long").alias(BATCH_COLUMN))
+
     def append(self, changes: DataFrame, batch_id: int, deleted=None) -> None:
         """Record this batch's changed rows; ``deleted`` marks removed keys."""
-        flag = F.lit(False) if deleted is None else deleted
-        (
-            changes.withColumn(DELETED_COLUMN, flag.cast("boolean"))
-            .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], DELETED_COLUMN)
-            .withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-            .write.mode("append")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.log_path)
-        )
+        rows = self.tagged(changes, batch_id, deleted)
+        rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.log_path)
 
     def history(self, before_batch: int | None = None) -> DataFrame:
         """Changelog rows, from the newest snapshot usable for reads before ``before_batch``."""
@@ -201,33 +206,27 @@ class KeyedChangelog:
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """One row per key from its latest batch (only batches below ``before_batch``)."""
-        return self.latest(self.history(before_batch), self.keys, self.schema)
+        return self.latest(self.history(before_batch))
+
+    def _live(self, history: DataFrame) -> DataFrame:
+        """One stored row per key that is not deleted."""
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        whole = [c for c in values if c not in self.decided_by] + [DELETED_COLUMN, BATCH_COLUMN]
+        merged = history.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*whole), BATCH_COLUMN).alias("_row"),
+            *[F.max_by(c, by).alias(c) for c, by in self.decided_by.items()])
+        return merged.select(*self.keys, "_row.*", *self.decided_by).where(~F.col(DELETED_COLUMN)).select(
+            *self._stored_schema().fieldNames())
 
     def compact(self, through_batch: int) -> None:
         """Snapshot the live rows through ``through_batch``; a repeated call is a no-op."""
         version = int(through_batch) + 1
-        if version in self.base.versions():
-            return
-        history = self.history(before_batch=version)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        live = history.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values, DELETED_COLUMN, BATCH_COLUMN), BATCH_COLUMN).alias("_row")
-        ).where(~F.col(f"_row.{DELETED_COLUMN}"))
-        self.base.replace(
-            live.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values + [DELETED_COLUMN, BATCH_COLUMN]]),
-            version=version,
-        )
+        if version not in self.base.versions():
+            self.base.replace(self._live(self.history(before_batch=version)), version=version)
 
-    @staticmethod
-    def latest(history: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    def latest(self, history: DataFrame) -> DataFrame:
         """Reduce changelog rows to the live row of each key."""
-        values = [f.name for f in schema.fields if f.name not in keys]
-        latest = history.groupBy(*keys).agg(
-            F.max_by(F.struct(*values, DELETED_COLUMN), BATCH_COLUMN).alias("_row")
-        )
-        return latest.where(~F.col(f"_row.{DELETED_COLUMN}")).select(
-            *keys, *[F.col(f"_row.{v}").alias(v) for v in values]
-        )
+        return self._live(history).select(*self.schema.fieldNames())
 
 
 def compact_due(tables, batch_id: int, every: int) -> None:
