@@ -2,9 +2,11 @@
 
 No document belongs wholly to one domain: a classifier learned from labelled rows
 gives each a probability of every domain. Nonnegative rates, how often to use a
-document, are then fitted: those closest to 1 that meet the targets. They follow from
-one multiplier per domain, found by Newton steps. Each step needs only the totals of
-domains and of their overlaps from the cluster; the rates themselves never leave it.
+document, are then fitted by least squares with projected gradient steps from 1 on.
+A step moves each rate by the document's probabilities times one number per domain,
+and not below 0. So the rates follow from the few numbers of all steps. A step needs
+only the totals of domains and of their overlaps from the cluster; the rates themselves
+never leave it.
 """
 
 from __future__ import annotations
@@ -23,55 +25,60 @@ from orderloom.llm.stored import stored
 SAMPLE_PER_DOMAIN = 500
 FLATTENING = 0.7     # default targets are the natural shares raised to this power
 TOLERANCE = 1e-4     # largest difference left, as a share of a domain's tokens
-SLACK = 1e-7         # price of large multipliers, so that targets out of reach have a best fit
+LENGTHS = (1, 4, 16, 64)
+LEAST_GAIN = 0.01    # a step counts if it takes away this share of the squared differences
 
 
-def _totals(rows: DataFrame, multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Tokens of each domain, overlaps of domains among rows in use, and tokens times squared rates."""
-    size = len(multipliers)
+def _totals(rows: DataFrame, steps: list[np.ndarray], tried: list[np.ndarray]) -> np.ndarray:
+    """For each of the steps ``tried`` after ``steps``: tokens of each domain, then overlaps of domains in use."""
+    size = len(tried[0])
 
     def add(batches):
-        found = np.zeros((size + 2, size))
+        found = np.zeros((len(tried), size + 1, size))
         for batch in batches:
             membership = batch.column("membership").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-            rates = np.maximum(0, 1 + membership @ multipliers)
             tokens = batch.column("n_tokens").to_numpy(zero_copy_only=False).astype(float)
-            found[0] += (tokens * rates) @ membership
-            found[1, 0] += (tokens * rates) @ rates
-            found[2:] += (membership.T * (tokens * (rates > 0))) @ membership
+            before = np.ones(len(tokens))
+            for step in steps:
+                before = np.maximum(0, before + membership @ step)
+            for totals, step in zip(found, tried):
+                rates = np.maximum(0, before + membership @ step)
+                totals[0] += (tokens * rates) @ membership
+                totals[1:] += (membership.T * (tokens * (rates > 0))) @ membership
         yield pa.RecordBatch.from_arrays([pa.array(range(found.size), pa.int32()), pa.array(found.ravel())], ["place", "total"])
 
-    found = np.zeros((size + 2) * size)
+    found = np.zeros(len(tried) * (size + 1) * size)
     parts = rows.select("n_tokens", "membership").mapInArrow(add, "place int, total double")
     for place, total in parts.groupBy("place").agg(F.sum("total")).collect():
         found[place] = total
-    found = found.reshape(size + 2, size)
-    return found[0], found[2:], found[1, 0]
+    return found.reshape(len(tried), size + 1, size)
 
 
-def _multipliers(rows: DataFrame, natural: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, float]:
-    """Multipliers whose rates meet the wanted totals, and the largest difference left."""
-    sizes = np.maximum(natural, 1e-6 * natural.sum())
+def fit_steps(totals, start: np.ndarray, wanted: np.ndarray) -> tuple[list[np.ndarray], float]:
+    """Steps whose rates bring domains to the wanted totals, and the largest difference left.
 
-    def at(point):
-        have, overlap, squares = _totals(rows, point)
-        value = squares / 2 + SLACK * (sizes * point**2).sum() / 2 - wanted @ point
-        left = np.abs((have - wanted) / sizes).max()
-        return point, value, have + SLACK * sizes * point - wanted, overlap + np.diag(SLACK * sizes), left
-
-    now = at(np.zeros(len(natural)))
-    while now[4] >= TOLERANCE:
-        point, value, slope, curve, left = now
-        step = -np.linalg.solve(curve, slope)
-        gain, part = -(slope @ step), 1.0
-        while gain * part > 1e-12 * max(abs(value), natural.sum()):
-            now = at(point + part * step)
-            if now[1] <= value - 1e-4 * part * gain:
-                break
-            part /= 4
-        else:
-            return point, left  # no step brings the totals closer
-    return now[0], now[4]
+    ``totals(steps, tried)`` is what ``_totals`` gives; ``start`` is its result at rates of 1.
+    Differences count by their share of a domain's tokens. The plain gradient step never
+    overshoots, but is short where domains are hard to tell apart. So longer ones are tried with it,
+    and those scaled by the overlaps, which are best as long as no further rate reaches 0.
+    One pass tries them all. The fit ends when none helps.
+    """
+    natural = start[0]
+    sizes = np.maximum(natural, 1e-6 * natural.sum())
+    weight = 1 / np.sqrt(sizes)
+    steps: list[np.ndarray] = []
+    now = start
+    while np.abs((now[0] - wanted) / sizes).max() >= TOLERANCE:
+        missing = wanted - now[0]
+        scaled = np.linalg.lstsq(now[1:] * weight[:, None], missing * weight, rcond=1e-9)[0]
+        tried = [scaled / n for n in LENGTHS] + [missing / sizes * n for n in LENGTHS]
+        found = totals(steps, tried)
+        misses = (((found[:, 0] - wanted) * weight) ** 2).sum(axis=1)
+        best = int(misses.argmin())
+        if misses[best] > (1 - LEAST_GAIN) * ((missing * weight) ** 2).sum():
+            break
+        steps, now = [*steps, tried[best]], found[best]
+    return steps, np.abs((now[0] - wanted) / sizes).max()
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -111,13 +118,15 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
         posteriors, f"doc_id {kind}, n_tokens long, membership array<double>"), "membership")
 
     rate = F.lit(1.0)
-    natural = _totals(rows, np.zeros(len(domains)))[0] if domains else np.zeros(0)
-    if natural.sum() > 0:
-        wanted = np.array([targets.get(d, 0.0) for d in domains]) if targets else natural**FLATTENING
-        multipliers, left = _multipliers(rows, natural, wanted * natural.sum() / wanted.sum())
+    start = _totals(rows, [], [np.zeros(len(domains))])[0] if domains else np.zeros((1, 0))
+    if start[0].sum() > 0:
+        wanted = np.array([targets.get(d, 0.0) for d in domains]) if targets else start[0]**FLATTENING
+        wanted = wanted * (start[0].sum() / wanted.sum())
+        steps, left = fit_steps(lambda steps, tried: _totals(rows, steps, tried), start, wanted)
         if left >= TOLERANCE:
             warnings.warn(f"No rates meet the targets: up to {left:.2%} of a domain's tokens are missing or too many")
-        rate = F.greatest(F.lit(0.0), sum((F.col("membership")[i] * m for i, m in enumerate(multipliers.tolist())), rate))
+        for step in steps:
+            rate = F.greatest(F.lit(0.0), sum((F.col("membership")[i] * m for i, m in enumerate(step.tolist())), rate))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) / 1_000_000
     return rows.select(
         "doc_id", "n_tokens",

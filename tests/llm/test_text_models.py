@@ -105,6 +105,34 @@ def test_mixture_of_domains_that_are_hard_to_tell_apart(spark, monkeypatch):
     assert all((r.rate > 0) == (r.doc_id % 2 == 0) for r in found)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_rates_are_as_good_as_many_plain_gradient_steps(seed):
+    """Made-up memberships; every other set of targets is out of reach."""
+    draw = np.random.default_rng(seed)
+    membership, tokens = draw.dirichlet([0.3 + seed] * 4, 300), draw.integers(1, 900, 300).astype(float)
+
+    def rates_after(steps):
+        rates = np.ones(300)
+        for step in steps:
+            rates = np.maximum(0, rates + membership @ step)
+        return rates
+
+    def totals(steps, tried):
+        every = [rates_after([*steps, step]) for step in tried]
+        return np.array([np.vstack([(tokens * r) @ membership, (membership.T * (tokens * (r > 0))) @ membership]) for r in every])
+
+    start = totals([], [np.zeros(4)])[0]
+    natural = start[0]
+    wanted = np.array([0.9, 0.1, 0, 0]) * natural.sum() if seed % 2 else (tokens * draw.exponential(1, 300)) @ membership
+    steps, left = mixture.fit_steps(totals, start, wanted)
+    assert len(steps) < 60 and (seed % 2 or left < mixture.TOLERANCE)
+    rates = np.ones(300)
+    for _ in range(1000):
+        rates = np.maximum(0, rates + membership @ ((wanted - (tokens * rates) @ membership) / natural))
+    misses = [(((tokens * r) @ membership - wanted) ** 2 / natural).sum() for r in (rates_after(steps), rates)]
+    assert misses[0] <= 1.1 * misses[1] + 1e-6 * natural.sum()
+
+
 def test_few_labelled_texts_still_rank_toxic_ones_higher(spark):
     rng = random.Random(8)
     texts = [sentence(rng, "aa", 60) + (" grukko fwezzap" if i % 8 == 0 else "") for i in range(120)]  # invented slurs
