@@ -1,10 +1,15 @@
 """Find benchmark passages in documents, also where a few words were changed.
 
-An item is cut into one piece more than the word edits it may have. Each edit
-touches one piece at most, so every edited copy holds at least one piece unchanged,
-wherever the edits are. Pieces have three or four words, in short items also fewer,
-and are looked up by hash at every document word: no copy within the allowed edits is
-missed.
+A random walk reads a word sequence and, at each step, stays on its word or passes on
+to the next one, by a random bit that depends on the word and the step. Two sequences a
+few edits apart soon walk in step again, so their walks differ in few places: edit
+distance becomes Hamming distance. Windows of an item's size are then compared by a few
+sampled steps of their walks, through a hash lookup, and many independent walks and
+samples make up for unlucky ones.
+
+With a quarter of the words edited, walks seldom stay in step for long. So walks start at
+every word of the item and of the document, and the sampled steps lie near the start. No
+more steps are sampled than an edited copy is sure to hold unchanged words in a row.
 
 Every hit is checked by the exact edit distance between the whole item and the text
 around it.
@@ -21,6 +26,9 @@ from pyspark.sql import functions as F
 from orderloom.llm.words import Memo, mix, split_words
 
 MOST_EDITS = 0.25  # word edits allowed, as a share of the item's words
+WALKS = 8          # independent walks from each word
+WALK_STEPS = 5     # steps of a walk that samples are drawn from
+MOST_SAMPLED = 3   # steps compared, two for some items of up to eight words
 ITEMS_AT_ONCE = 50_000
 WORDS_AT_ONCE = 1_000_000
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -39,75 +47,97 @@ def _words(text: str | None, hashes: Memo) -> np.ndarray:
     return found[found != _GAP]
 
 
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words, by its first word."""
-    found = np.full(max(0, len(words) - size + 1), size, np.uint64)
-    for i in range(size):
-        found = mix(found + words[i : i + len(found)])
-    return found
+def _joined(texts: list[np.ndarray]) -> np.ndarray:
+    """All texts in one sequence, with a gap behind each."""
+    return np.concatenate([np.zeros(0, np.uint64), *(np.append(t, _GAP) for t in texts)])
+
+
+def _walk(words: np.ndarray, starts: np.ndarray, walk: int | None, sampled: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the words met at the sampled steps of a walk from each start.
+
+    Also tells which walks met another word of the text at each of these steps. A walk
+    never leaves its text, since it stays on the gap behind it. Without a number, it
+    passes on at every step and each step is sampled.
+    """
+    chance = np.random.default_rng([walk or 0, sampled])
+    steps = {0, *(1 + chance.choice(WALK_STEPS - 1, sampled - 1, replace=False)).tolist()}
+    if walk is None:
+        steps = set(range(sampled))
+    factors = chance.integers(1, 2**63, WALK_STEPS, dtype=np.uint64) | np.uint64(1)
+    at, found = starts.copy(), np.full(len(starts), sampled, np.uint64)
+    last, moved = starts - 1, np.ones(len(starts), bool)
+    for step in range(max(steps) + 1):
+        met = words[at]
+        if step in steps:
+            found = mix(found + met)
+            moved &= (at > last) & (met != _GAP)
+            last = at.copy()
+        at += (met != _GAP) if walk is None else ((met * factors[step]) >> np.uint64(63)).astype(np.int64)
+    return found, moved
 
 
 def _edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits that turn the item into a part of the text, and where that part lies."""
-    costs, begins = np.zeros(len(text) + 1, int), np.arange(len(text) + 1)
-    for i, word in enumerate(item.tolist(), 1):
-        row, starts = [i], [0]
-        for j, other in enumerate(text.tolist(), 1):
-            options = ((costs[j - 1] + (word != other), begins[j - 1]), (costs[j] + 1, begins[j]), (row[-1] + 1, starts[-1]))
-            cost, start = min(options, key=lambda option: option[0])
-            row.append(cost)
-            starts.append(start)
-        costs, begins = row, starts
-    end = int(np.argmin(costs))
-    return int(costs[end]), int(begins[end]), end
-
-
-class _Pieces:
-    """Pieces of one size by hash: the items they belong to, and where in the item they start."""
-
-    def __init__(self, size: int, keys: np.ndarray, owners: np.ndarray, offsets: np.ndarray):
-        order = np.argsort(keys, kind="stable")
-        self.size, self.keys, self.owners, self.offsets = size, keys[order], owners[order], offsets[order]
-        # Most runs of a text are in no item; their first bits tell so for nearly all of them.
+    edit = len(text) + 1  # a cell holds its edits times this, plus the place where its part begins
+    inserted = edit * np.arange(len(text) + 1)
+    cells = np.arange(len(text) + 1)
+    for word in item:
+        row = cells + edit
+        row[1:] = np.minimum(row[1:], cells[:-1] + edit * (text != word))
+        cells = np.minimum.accumulate(row - inserted) + inserted
+    end = int(np.argmin(cells // edit))
+    return int(cells[end] // edit), int(cells[end] % edit), end
+
+
+class _Samples:
+    """Samples of one walk by hash: the items they belong to, and where in the item they start."""
+
+    def __init__(self, walk: int | None, sampled: int, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, offsets: np.ndarray):
+        self.walk, self.sampled = walk, sampled
+        keys, moved = _walk(words, starts, walk, sampled)
+        order = np.flatnonzero(moved)[np.argsort(keys[moved], kind="stable")]
+        self.keys, self.owners, self.offsets = keys[order], owners[order], offsets[order]
+        # Most samples of a text are in no item; their first bits tell so for nearly all of them.
         bits = (16 * len(keys)).bit_length()
         self.shift, self.known = np.uint64(64 - bits), np.zeros(2**bits, bool)
         self.known[self.keys >> self.shift] = True
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place, item and offset in the item of every piece among ``words``."""
-        runs = _runs(words, self.size)
-        at = np.flatnonzero(self.known[runs >> self.shift])
-        first, last = np.searchsorted(self.keys, runs[at], "left"), np.searchsorted(self.keys, runs[at], "right")
+        """Place, item and offset in the item of every sample met among ``words``."""
+        keys = _walk(words, np.arange(len(words)), self.walk, self.sampled)[0]
+        at = np.flatnonzero(self.known[keys >> self.shift])
+        first, last = np.searchsorted(self.keys, keys[at], "left"), np.searchsorted(self.keys, keys[at], "right")
         spans = last - first
-        piece = np.repeat(first - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
-        return np.repeat(at, spans), self.owners[piece], self.offsets[piece]
+        sample = np.repeat(first - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+        return np.repeat(at, spans), self.owners[sample], self.offsets[sample]
 
 
 class _Items:
-    """The items and their pieces."""
+    """The items and the samples of their walks."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.hashes = Memo(_word_hash)
         self.ids, self.words = ids, [_words(t, self.hashes) for t in texts]
+        joined = _joined(self.words)
         sizes = np.array([len(w) for w in self.words], int)
-        numbers = np.where(sizes > 0, (MOST_EDITS * sizes).astype(int) + 1, 0)
-        owners = np.repeat(np.arange(len(ids)), numbers)
-        nth = np.arange(len(owners)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
-        starts, ends = (sizes[owners] * i // numbers[owners] for i in (nth, nth + 1))
-        joined, begins = np.concatenate([np.zeros(0, np.uint64), *self.words]), np.cumsum(sizes) - sizes
-        self.pieces = []
-        for size in np.unique(ends - starts).tolist():
-            some = ends - starts == size
-            keys = _runs(joined, size)[(begins[owners] + starts)[some]]
-            self.pieces.append(_Pieces(size, keys, owners[some], starts[some]))
+        owners = np.repeat(np.arange(len(ids)), sizes)
+        starts = np.flatnonzero(joined != _GAP)
+        offsets = starts - (np.cumsum(sizes + 1) - sizes - 1)[owners]
+        spare = (MOST_EDITS * sizes).astype(int)
+        unchanged = np.minimum(MOST_SAMPLED, sizes // (spare + 1))
+        self.samples = []
+        for edited, sampled in np.unique(np.column_stack([spare > 0, unchanged])[sizes > 0], axis=0).tolist():
+            some = ((spare > 0) == edited)[owners] & (unchanged == sampled)[owners]
+            for walk in range(WALKS) if edited else [None]:  # items that allow no edit are met whole
+                self.samples.append(_Samples(walk, sampled, joined, starts[some], owners[some], offsets[some]))
 
     def find(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first word, number of words and edits of every passage."""
-        joined = np.concatenate([np.zeros(0, np.uint64), *(np.append(t, _GAP) for t in texts)])
+        joined = _joined(texts)
         begins = np.cumsum([0, *[len(t) + 1 for t in texts]])
         hits = [np.zeros((0, 3), int)]
-        for pieces in self.pieces:
-            at, items, offsets = pieces.find(joined)
+        for samples in self.samples:
+            at, items, offsets = samples.find(joined)
             owners = np.searchsorted(begins, at, "right") - 1
             hits.append(np.column_stack([owners, items, at - begins[owners] - offsets]))
         found, covered = set(), {}
@@ -115,14 +145,14 @@ class _Items:
             words = self.words[item]
             spare = int(MOST_EDITS * len(words))
             if start <= covered.get((text, item), -(10**9)):
-                continue  # the same passage, met by another piece
+                continue  # the same passage, met by another walk
             low = max(0, start - spare)
             around = texts[text][low : max(0, start + len(words) + spare)]
             if (~np.isin(words, around)).sum() > spare:
                 continue  # each missing word is an edit
             edits, begin, end = _edits(words, around)
             if 0 < edits <= spare:
-                # A piece that the item repeats may have hit too early, so that the passage was cut off.
+                # A phrase that the item repeats may have hit too early, so that the passage was cut off.
                 first = low + begin
                 low = max(0, first - spare)
                 edits, begin, end = _edits(words, texts[text][low : first + len(words) + spare])

@@ -129,3 +129,33 @@ def test_repeated_vectors_take_no_places(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_vectors(table, F.col("vec_id") == 0, 5).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
+def test_benchmark_passages_equal_a_comparison_of_every_text_with_every_item(spark):
+    """Few different words, so that many texts come near an item by chance."""
+    rng = random.Random(8)
+    some = lambda size: [rng.choice("abcdefghijkl") for _ in range(size)]
+    items, docs = [some(size) for size in range(1, 25)], [some(rng.randrange(60)) for _ in range(150)]
+    for i in range(0, 150, 2):
+        copy = list(rng.choice(items))
+        copy[rng.randrange(len(copy))] = "z"
+        docs[i][5:5] = copy
+
+    def fewest_edits(item, text):
+        costs = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            row = [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(costs[j - 1] + (word != other), costs[j] + 1, row[-1] + 1))
+            costs = row
+        return min(costs)
+
+    edits = {(d, i): fewest_edits(item, text) for d, text in enumerate(docs) for i, item in enumerate(items)}
+    expected = {pair for pair, n in edits.items() if n <= len(items[pair[1]]) // 4}
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], schema)
+              for rows, schema in ((docs, "doc_id long, text string"), (items, "item_id long, text string"))]
+    rows = benchmark_passages(*tables).collect()
+    found = {(r.doc_id, r.item_id) for r in rows}
+    assert found <= expected and {pair for pair in expected if edits[pair] == 0} <= found
+    assert len(found) >= 0.98 * len(expected)
+    assert all(r.edits >= edits[r.doc_id, r.item_id] for r in rows)
