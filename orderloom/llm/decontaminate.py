@@ -30,7 +30,8 @@ WALKS = 8          # independent walks from each word
 WALK_STEPS = 5     # steps of a walk that samples are drawn from
 MOST_SAMPLED = 3   # steps compared, two for some items of up to eight words
 ITEMS_AT_ONCE = 50_000
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 100_000
+HITS_AT_ONCE = 20_000
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _GAP = np.uint64(0)  # stands between texts; no word has this hash
 
@@ -52,28 +53,27 @@ def _joined(texts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(np.append(t, _GAP) for t in texts)])
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, walk: int | None, sampled: int) -> tuple[np.ndarray, np.ndarray]:
+def _walk(words: np.ndarray, starts: np.ndarray, walk: int | None, sampled: int) -> tuple[np.ndarray, list]:
     """Hash the words met at the sampled steps of a walk from each start.
 
-    Also tells which walks met another word of the text at each of these steps. A walk
-    never leaves its text, since it stays on the gap behind it. Without a number, it
-    passes on at every step and each step is sampled.
+    Also gives the places of these words, one array for each sampled step. A walk never leaves
+    its text, since it stays on the gap behind it. Without a number, it passes on at every
+    step and each step is sampled.
     """
     chance = np.random.default_rng([walk or 0, sampled])
     steps = {0, *(1 + chance.choice(WALK_STEPS - 1, sampled - 1, replace=False)).tolist()}
     if walk is None:
         steps = set(range(sampled))
     factors = chance.integers(1, 2**63, WALK_STEPS, dtype=np.uint64) | np.uint64(1)
-    at, found = starts.copy(), np.full(len(starts), sampled, np.uint64)
-    last, moved = starts - 1, np.ones(len(starts), bool)
+    at, found, places = starts, np.full(len(starts), sampled, np.uint64), []
     for step in range(max(steps) + 1):
         met = words[at]
         if step in steps:
             found = mix(found + met)
-            moved &= (at > last) & (met != _GAP)
-            last = at.copy()
-        at += (met != _GAP) if walk is None else ((met * factors[step]) >> np.uint64(63)).astype(np.int64)
-    return found, moved
+            places.append(at)
+        if step < max(steps):
+            at = at + ((met != _GAP) if walk is None else ((met * factors[step]) >> np.uint64(63)).view(np.int64))
+    return found, places
 
 
 def _edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -94,7 +94,9 @@ class _Samples:
 
     def __init__(self, walk: int | None, sampled: int, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, offsets: np.ndarray):
         self.walk, self.sampled = walk, sampled
-        keys, moved = _walk(words, starts, walk, sampled)
+        keys, places = _walk(words, starts, walk, sampled)
+        # A sample that met a word twice, or the gap behind the item, says too little.
+        moved = (np.diff(places, axis=0) > 0).all(axis=0) & (words[places[-1]] != _GAP)
         order = np.flatnonzero(moved)[np.argsort(keys[moved], kind="stable")]
         self.keys, self.owners, self.offsets = keys[order], owners[order], offsets[order]
         # Most samples of a text are in no item; their first bits tell so for nearly all of them.
@@ -125,12 +127,33 @@ class _Items:
         offsets = starts - (np.cumsum(sizes + 1) - sizes - 1)[owners]
         spare = (MOST_EDITS * sizes).astype(int)
         unchanged = np.minimum(MOST_SAMPLED, sizes // (spare + 1))
+        self.spare, self.sizes = spare, sizes
+        # One bit for each pair of an item and one of its words; some other pairs share it.
+        members = self._members(owners, joined[starts])
+        self.shift = np.uint64(64 - (16 * len(members) + 1).bit_length())
+        self.member = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.member[members >> self.shift] = True
         self.samples = []
         for edited, sampled in np.unique(np.column_stack([spare > 0, unchanged])[sizes > 0], axis=0).tolist():
             some = ((spare > 0) == edited)[owners] & (unchanged == sampled)[owners]
             for walk in range(WALKS) if edited else [None]:  # items that allow no edit are met whole
                 self.samples.append(_Samples(walk, sampled, joined, starts[some], owners[some], offsets[some]))
 
+    @staticmethod
+    def _members(items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return mix(words + mix(items.astype(np.uint64)))
+
+    def _near(self, hits: np.ndarray, joined: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The hits around which the text has enough of the item's words."""
+        texts, items, starts = hits.T
+        spare, sizes = self.spare[items], self.sizes[items]
+        first = begins[texts] + np.maximum(0, starts - spare)
+        spans = np.minimum(begins[texts] + starts + sizes + spare, begins[texts + 1] - 1) - first
+        rows = np.repeat(np.arange(len(hits)), spans)
+        at = np.repeat(first - np.cumsum(spans) + spans, spans) + np.arange(len(rows))
+        shared = self.member[self._members(items[rows], joined[at]) >> self.shift]
+        return hits[np.bincount(rows[shared], minlength=len(hits)) >= sizes - spare]
+
     def find(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first word, number of words and edits of every passage."""
         joined = _joined(texts)
@@ -141,9 +164,10 @@ class _Items:
             owners = np.searchsorted(begins, at, "right") - 1
             hits.append(np.column_stack([owners, items, at - begins[owners] - offsets]))
         found, covered = set(), {}
-        for text, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
-            words = self.words[item]
-            spare = int(MOST_EDITS * len(words))
+        hits = np.unique(np.concatenate(hits), axis=0)
+        near = [self._near(hits[i : i + HITS_AT_ONCE], joined, begins) for i in range(0, len(hits), HITS_AT_ONCE)]
+        for text, item, start in (hit for part in near for hit in part.tolist()):
+            words, spare = self.words[item], int(self.spare[item])
             if start <= covered.get((text, item), -(10**9)):
                 continue  # the same passage, met by another walk
             low = max(0, start - spare)
