@@ -17,6 +17,8 @@ restart never applies a change twice.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -187,6 +189,13 @@ class KeyedChangelog:
         rows = self.tagged(changes, batch_id, deleted)
         rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.log_path)
 
+    def add(self, deltas: DataFrame, batch_id: int) -> None:
+        """Add ``deltas``, one row per key, to the stored counts of their keys; keys with zeros only are removed."""
+        counts = [f.name for f in self.schema.fields if f.name not in self.keys]
+        before = self.current(before_batch=batch_id).join(deltas.select(*self.keys), self.keys, "left_semi")
+        merged = before.unionByName(deltas).groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+        self.append(merged, batch_id, deleted=reduce(and_, [F.col(c) == 0 for c in counts]))
+
     def history(self, before_batch: int | None = None) -> DataFrame:
         """Changelog rows, from the newest snapshot usable for reads before ``before_batch``."""
         usable = [v for v in self.base.versions() if before_batch is None or v - 1 < before_batch]
