@@ -100,7 +100,8 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(revisit, length).otherwise(F.octet_length("response.payload")).cast("long").alias("payload_bytes"),
         F.when(revisit, F.substring_index("response.payload_digest", ":", -1))
         .otherwise(base32_sha1(F.col("response.payload"))).alias("payload_digest"),
-        F.col("response.record_type").alias("record_type"), _capture_id("response.refers_to").alias("refers_to"))
+        F.col("response.record_type").alias("record_type"), _capture_id("response.refers_to").alias("refers_to"),
+        "request", "metadata")
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
