@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import connected_components
@@ -35,6 +35,7 @@ SIMILARITY_PERCENT = 75
 COORDINATES = 48
 MATCHES = 23
 BLOCK_SHINGLES = 200_000
+BROADCAST_NODES = 100_000
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 2**31, COORDINATES) * 2 + 1).astype(np.uint32)
@@ -115,10 +116,21 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
 
-def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Exact links within each block of ``members`` (node, family, block, group, probe)."""
+def _block(probe: bool, *keys) -> Column:
+    return F.struct(F.xxhash64(*keys).alias("block"), F.lit(probe).alias("probe"))
+
+
+def _links(nodes: DataFrame, blocks: Column, texts: DataFrame) -> DataFrame:
+    """Exact links within the ``blocks`` (block, probe) of each of ``nodes`` (node, family, group, ...).
+
+    Texts are joined before a node is repeated for its blocks. Spark judges a table
+    by its files and would broadcast the repeated rows, which can be many times larger.
+    """
+    if nodes.count() > BROADCAST_NODES:
+        nodes = nodes.hint("merge")
     return stored(
-        members.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        nodes.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        .select("node", "family", "group", "text", F.inline(blocks))
         .groupBy("block").applyInPandas(_link_block, "a long, b long"), "links")
 
 
@@ -162,12 +174,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks"))), "members")
 
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    meeting = members.withColumn("meets", F.explode(F.when(F.col("part") == 0, everywhere).otherwise(F.array("part"))))
+    meets = F.when(F.col("part") == 0, everywhere).otherwise(F.array("part"))
     # Small families share blocks; those of a large family have blocks of their own.
-    shared_blocks = F.pmod(F.xxhash64("family"), F.lit(1 + shingles // BLOCK_SHINGLES))
-    links = _links(meeting.select(
-        "node", "family", F.col("node").alias("group"), F.lit(True).alias("probe"),
-        F.when(F.col("blocks") == 1, shared_blocks).otherwise(F.xxhash64("family", "meets")).alias("block")), texts).union(same_id)
+    shared_block = F.pmod(F.xxhash64("family"), F.lit(1 + shingles // BLOCK_SHINGLES))
+    links = _links(
+        members.withColumn("group", F.col("node")),
+        F.when(F.col("blocks") == 1, F.array(F.struct(shared_block.alias("block"), F.lit(True).alias("probe"))))
+        .otherwise(F.transform(meets, lambda part: _block(True, "family", part))), texts).union(same_id)
     groups = connected_components(links)
 
     large = members.where("blocks > 1").join(groups, "node", "left").withColumn(
@@ -180,12 +193,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     large = stored(large.join(probes, "family").withColumn(
         "probe_part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("probe_blocks"))), "outside")
     if not large.isEmpty():
-        columns = ["node", "family", "group", F.xxhash64("family", "part", "probe_part").alias("block")]
-        asked = large.withColumn("probe_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("probe_blocks") - 1)))
-        asking = large.where("outside").withColumn("part", F.explode(everywhere))
-        links = links.union(_links(
-            asked.select(*columns, F.lit(False).alias("probe")).union(
-                asking.select(*columns, F.lit(True).alias("probe"))).select("node", "family", "group", "probe", "block"), texts))
+        asked = F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("probe_blocks") - 1), lambda part: _block(False, "family", "part", part))
+        asking = F.transform(everywhere, lambda part: _block(True, "family", part, "probe_part"))
+        links = links.union(_links(large, F.when(F.col("outside"), F.concat(asked, asking)).otherwise(asked), texts))
         groups = connected_components(links)
 
     linked = (

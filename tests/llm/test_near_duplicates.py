@@ -57,6 +57,33 @@ def test_families_cut_into_blocks_give_the_same_groups(spark, monkeypatch):
     assert result(spark, rows) == brute_force(rows)
 
 
+def plans(spark, monkeypatch, module, call):
+    """The physical plans of what ``call`` stores, by label."""
+    found, store = [], module.stored
+
+    def spy(df, label):
+        found.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, label)
+
+    monkeypatch.setattr(module, "stored", spy)
+    call()
+    return found
+
+
+def test_nodes_are_repeated_for_their_blocks_after_the_join_with_texts(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 900)
+    found = plans(spark, monkeypatch, nd, lambda: result(spark, made_up_documents()))
+    links = [plan for label, plan in found if label == "links"]
+    assert len(links) == 2
+    assert all(plan.index("Generate") < plan.index("Join") for plan in links)
+
+
+def test_many_nodes_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BROADCAST_NODES", 10)
+    found = plans(spark, monkeypatch, nd, lambda: result(spark, made_up_documents()))
+    assert not any("BroadcastExchange" in plan for label, plan in found if label == "links")
+
+
 def test_odd_rows(spark):
     assert result(spark, []) == set()
     rows = [(None, "a b c", "x"), (5, "a b c", None), (5, "a b c", "y"), (4, "a b c", "z"), (9, None, None)]
