@@ -19,6 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbours, then its smaller ones, to its smallest neighbour. Paths
     halve in length with each pair of steps. Minimums are aggregated before the
     shuffle and joined back, so a node with many neighbours is no bottleneck.
+    They are merged and never broadcast: there are as many as nodes.
     """
     links = stored(
         edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
@@ -28,13 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.union(links.select("component", "node"))
         lowest = both.groupBy("node").agg(F.min("component").alias("low"))
         larger = (
-            both.join(lowest, "node").where("component > node")
+            both.join(lowest.hint("merge"), "node").where("component > node")
             .select(F.col("component").alias("node"), F.least("low", "node").alias("component"))
             .distinct()
         )
         lowest = larger.groupBy("node").agg(F.min("component").alias("low"))
         smaller = (
-            larger.join(lowest, "node")
+            larger.join(lowest.hint("merge"), "node")
             .select(F.when(F.col("component") == F.col("low"), F.col("node"))
                     .otherwise(F.col("component")).alias("node"), F.col("low").alias("component"))
             .distinct()

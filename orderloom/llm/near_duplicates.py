@@ -13,6 +13,10 @@ copies costs one comparison. A family too large for one task is cut into blocks:
 every block meets the family's first block, and only what stays outside the
 family's main group then meets all other blocks.
 
+Tables with a row for each node or pair are merged, never broadcast: their files
+are so small that Spark would send millions of rows through its driver. Only up to
+BROADCAST_NODES nodes are broadcast to find their texts.
+
 A pair at a similarity of 0.75 falls below the threshold with a probability of
 about one in 100,000; links that are reported are always exact.
 """
@@ -74,7 +78,7 @@ def _rare_pairs(nodes: DataFrame) -> DataFrame:
     shared = pairs.groupBy("pair").agg(F.count("*").alias("uses")).where("uses > 1")
     prefix = COORDINATES - MATCHES + 1
     return (
-        pairs.join(shared, "pair").groupBy("node")
+        pairs.join(shared.hint("merge"), "pair").groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "pair"))).alias("pairs"))
         # Pairs that no other node has come first in the prefix and take up places.
         .withColumn("places", prefix - (COORDINATES - F.size("pairs")))
@@ -162,10 +166,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     same_id = stored(member.join(several, "doc_id").where("a < node").select("a", F.col("node").alias("b")), "same_id")
 
     pairs = stored(_rare_pairs(nodes), "pairs")
-    first = pairs.groupBy("pair").agg(F.min("node").alias("first"))
+    first = pairs.groupBy("pair").agg(F.min("node").alias("first")).hint("merge")
     families = connected_components(pairs.join(first, "pair").select(F.col("node").alias("a"), F.col("first").alias("b")))
     families = families.union(families.select("component", "component").distinct())
-    sized = families.join(nodes.select("node", "n_shingles"), "node")
+    sized = families.hint("merge").join(nodes.select("node", "n_shingles"), "node")
     weights = sized.groupBy(F.col("component").alias("family")).agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     shingles = sized.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
@@ -183,7 +187,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .otherwise(F.transform(meets, lambda part: _block(True, "family", part))), texts).union(same_id)
     groups = connected_components(links)
 
-    large = members.where("blocks > 1").join(groups, "node", "left").withColumn(
+    large = members.where("blocks > 1").join(groups.hint("merge"), "node", "left").withColumn(
         "group", F.coalesce("component", "node"))
     main = large.groupBy("family", "group").agg(F.count("*").alias("size")).groupBy("family").agg(
         F.max_by("group", "size").alias("main"))
@@ -200,7 +204,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         groups = connected_components(links)
 
     linked = (
-        member.join(groups, "node", "left")
+        member.join(groups.hint("merge"), "node", "left")
         .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
     )
     return signed.select("doc_id", "n_shingles").join(linked, "doc_id", "left").select(

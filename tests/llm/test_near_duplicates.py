@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from orderloom.llm import components
 from orderloom.llm import near_duplicates as nd
 
 
@@ -84,6 +85,12 @@ def test_many_nodes_are_not_broadcast(spark, monkeypatch):
     assert not any("BroadcastExchange" in plan for label, plan in found if label == "links")
 
 
+def test_components_are_found_without_broadcasts(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
+    found = plans(spark, monkeypatch, components, lambda: components.connected_components(edges))
+    assert len(found) > 2 and not any("BroadcastExchange" in plan for _, plan in found)
+
+
 def test_odd_rows(spark):
     assert result(spark, []) == set()
     rows = [(None, "a b c", "x"), (5, "a b c", None), (5, "a b c", "y"), (4, "a b c", "z"), (9, None, None)]
