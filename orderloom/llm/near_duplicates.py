@@ -15,7 +15,8 @@ family's main group then meets all other blocks.
 
 Tables with a row for each node or pair are merged, never broadcast: their files
 are so small that Spark would send millions of rows through its driver. Only up to
-BROADCAST_NODES nodes are broadcast to find their texts.
+BROADCAST_NODES nodes are broadcast to find their texts, so that the texts stay where
+they are; for more nodes, every text is shuffled once.
 
 A pair at a similarity of 0.75 falls below the threshold with a probability of
 about one in 100,000; links that are reported are always exact.
@@ -98,15 +99,16 @@ def _link_family(nodes, groups, probes, sets) -> list[tuple[int, int]]:
     values, owners = values[order], owners[order]
     groups, edges = groups.copy(), []
     for i in np.flatnonzero(probes):
-        likely = (groups != groups[i]) & ((signatures == signatures[i]).sum(axis=1) >= MATCHES)
-        if not likely.any():
+        others = np.flatnonzero(groups != groups[i])
+        others = others[(signatures[others] == signatures[i]).sum(axis=1) >= MATCHES]
+        if not len(others):
             continue
         start, end = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
         spans = end - start
         at = np.repeat(start - np.concatenate(([0], np.cumsum(spans)[:-1])), spans) + np.arange(spans.sum())
-        common = np.bincount(owners[at], minlength=len(sets))
-        linked = likely & (100 * common >= SIMILARITY_PERCENT * (sizes + sizes[i] - common))
-        edges += [(int(nodes[i]), int(nodes[j])) for j in np.flatnonzero(linked)]
+        common = np.bincount(owners[at], minlength=len(sets))[others]
+        linked = others[100 * common >= SIMILARITY_PERCENT * (sizes[others] + sizes[i] - common)]
+        edges += [(int(nodes[i]), int(nodes[j])) for j in linked]
         groups[np.isin(groups, groups[linked])] = groups[i]
     return edges
 
@@ -130,14 +132,25 @@ def _links(nodes: DataFrame, blocks: Column, texts: DataFrame) -> DataFrame:
     Texts are joined before a node is repeated for its blocks. Spark judges a table
     by its files and would broadcast the repeated rows, which can be many times larger.
     """
-    if nodes.count() > BROADCAST_NODES:
-        nodes = nodes.hint("merge")
+    nodes = nodes.hint("merge" if nodes.count() > BROADCAST_NODES else "broadcast")
     return stored(
         nodes.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
         .select("node", "family", "group", "text", F.inline(blocks))
         .groupBy("block").applyInPandas(_link_block, "a long, b long"), "links")
 
 
+def _outside(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes of the large families of which some are outside the main group, dealt to blocks for those."""
+    large = large.join(groups.hint("merge"), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    main = large.groupBy("family", "group").agg(F.count("*").alias("size")).groupBy("family").agg(
+        F.max_by("group", "size").alias("main"))
+    large = large.join(main, "family").withColumn("outside", F.col("group") != F.col("main"))
+    probes = large.where("outside").groupBy("family").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("probe_blocks"))
+    return stored(large.join(probes, "family").withColumn(
+        "probe_part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("probe_blocks"))), "outside")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -158,23 +171,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keyed = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").select(
         "doc_id", F.col("set_key")[0].alias("k0"), F.col("set_key")[1].alias("k1"), "n_shingles", "signature")
     copies = keyed.groupBy("k0", "k1").agg(F.min("doc_id").alias("node"))
-    member = keyed.join(copies, ["k0", "k1"])
+    member = stored(keyed.join(copies.hint("merge"), ["k0", "k1"]).select(
+        "doc_id", "node", "n_shingles", F.when(F.col("doc_id") == F.col("node"), F.col("signature")).alias("signature")), "nodes")
     nodes = member.where("doc_id = node").select("node", "n_shingles", "signature")
-
-    # Different texts under one id belong to different nodes, which the id links.
-    several = member.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    same_id = stored(member.join(several, "doc_id").where("a < node").select("a", F.col("node").alias("b")), "same_id")
+    # An id belongs to the node of each of its texts, and so links them where they differ.
+    copied = member.where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
 
     pairs = stored(_rare_pairs(nodes), "pairs")
     first = pairs.groupBy("pair").agg(F.min("node").alias("first")).hint("merge")
     families = connected_components(pairs.join(first, "pair").select(F.col("node").alias("a"), F.col("first").alias("b")))
     families = families.union(families.select("component", "component").distinct())
-    sized = families.hint("merge").join(nodes.select("node", "n_shingles"), "node")
-    weights = sized.groupBy(F.col("component").alias("family")).agg(
+    sized = stored(families.hint("merge").join(nodes.select("node", "n_shingles"), "node").select(
+        "node", F.col("component").alias("family"), "n_shingles"), "families")
+    weights = sized.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     shingles = sized.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     members = stored(
-        sized.select("node", F.col("component").alias("family"), "n_shingles").join(weights, "family")
+        sized.join(weights, "family")
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks"))), "members")
 
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
@@ -184,18 +197,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = _links(
         members.withColumn("group", F.col("node")),
         F.when(F.col("blocks") == 1, F.array(F.struct(shared_block.alias("block"), F.lit(True).alias("probe"))))
-        .otherwise(F.transform(meets, lambda part: _block(True, "family", part))), texts).union(same_id)
+        .otherwise(F.transform(meets, lambda part: _block(True, "family", part))), texts).union(copied)
     groups = connected_components(links)
 
-    large = members.where("blocks > 1").join(groups.hint("merge"), "node", "left").withColumn(
-        "group", F.coalesce("component", "node"))
-    main = large.groupBy("family", "group").agg(F.count("*").alias("size")).groupBy("family").agg(
-        F.max_by("group", "size").alias("main"))
-    large = large.join(main, "family").withColumn("outside", F.col("group") != F.col("main"))
-    probes = large.where("outside").groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("probe_blocks"))
-    large = stored(large.join(probes, "family").withColumn(
-        "probe_part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("probe_blocks"))), "outside")
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        large = _outside(large, groups)
     if not large.isEmpty():
         asked = F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("probe_blocks") - 1), lambda part: _block(False, "family", "part", part))
@@ -203,10 +210,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         links = links.union(_links(large, F.when(F.col("outside"), F.concat(asked, asking)).otherwise(asked), texts))
         groups = connected_components(links)
 
-    linked = (
-        member.join(groups.hint("merge"), "node", "left")
-        .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
-    )
-    return signed.select("doc_id", "n_shingles").join(linked, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"))
+    return signed.select("doc_id", "n_shingles").join(
+        groups.hint("merge").withColumnRenamed("node", "doc_id"), "doc_id", "left"
+    ).select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.lit(True)).alias("kept"))

@@ -85,6 +85,23 @@ def test_many_nodes_are_not_broadcast(spark, monkeypatch):
     assert not any("BroadcastExchange" in plan for label, plan in found if label == "links")
 
 
+def test_texts_stay_in_place_for_few_nodes(spark, monkeypatch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        found = plans(spark, monkeypatch, nd, lambda: result(spark, made_up_documents()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    links = [plan for label, plan in found if label == "links"]
+    assert links and all("BroadcastExchange" in plan and "SortMergeJoin" not in plan for plan in links)
+
+
+def test_components_are_found_in_few_passes(spark, monkeypatch):
+    edges = spark.range(0, 2000, 1, 8).selectExpr("id AS a", "id + 1 AS b")
+    found = plans(spark, monkeypatch, components, lambda: components.connected_components(edges))
+    assert len(found) <= 6
+
+
 def test_components_are_found_without_broadcasts(spark, monkeypatch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")
     found = plans(spark, monkeypatch, components, lambda: components.connected_components(edges))
