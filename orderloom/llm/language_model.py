@@ -32,13 +32,17 @@ PAIR_WEIGHT = 0.3           # share of a word's probability that comes from the
 PORTION_BYTES = 256 * 2**20
 COMMON_WORDS = 400_000      # words whose exact counts every worker holds
 TOKENS_AT_ONCE = 500_000
+SLICE_BYTES = 16 * 2**20    # training text for each slice of n-grams that is counted as one piece
 
 _END = np.uint64(1)         # ends every text, and stands before its first word
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    return np.append(hash_words(split_words(text)), _END)
+def _tokens(texts: list[list[bytes]]) -> list[np.ndarray]:
+    """Hashes of the words of several texts, each with an end."""
+    hashes = hash_words([word for text in texts for word in text])
+    ends = np.cumsum([len(text) for text in texts])
+    return np.split(np.insert(hashes, ends, _END), (ends + np.arange(1, len(texts) + 1))[:-1])
 
 
 def _blocks(batches, *columns):
@@ -46,11 +50,11 @@ def _blocks(batches, *columns):
     for batch in batches:
         values, found, held = [batch.column(c) for c in columns], [], 0
         for i, text in enumerate(batch.column("text").to_pylist()):
-            found.append(_tokens(text))
-            held += len(found[-1])
+            found.append(split_words(text))
+            held += len(found[-1]) + 1
             if held >= TOKENS_AT_ONCE or i == batch.num_rows - 1:
                 first = i + 1 - len(found)
-                yield [v.slice(first, len(found)) for v in values], found
+                yield [v.slice(first, len(found)) for v in values], _tokens(found)
                 found, held = [], 0
 
 
@@ -60,14 +64,32 @@ def _pairs(tokens: list[np.ndarray]) -> np.ndarray:
     return mix(np.concatenate([[_END], words[:-1]]).astype(np.uint64) * _STEP + words)
 
 
-def _count(batches):
-    for _, tokens in _blocks(batches):
-        for size, grams in ((1, np.concatenate(tokens)), (2, _pairs(tokens))):
-            places, values = pd.factorize(grams)
-            uses = np.bincount(places)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(values), size, np.int8)), pa.array(values.view(np.int64)), pa.array(uses)],
-                ["size", "gram", "uses"])
+def _count(slices: int):
+    """Counts of each block of texts as arrays, one row for each slice of the range of hashes."""
+    bounds = np.array([i * 2**64 // slices for i in range(1, slices)], np.uint64)
+
+    def count(batches):
+        for _, tokens in _blocks(batches):
+            for size, grams in ((1, np.concatenate(tokens)), (2, _pairs(tokens))):
+                values, uses = np.unique(grams, return_counts=True)
+                cuts = [0, *np.searchsorted(values, bounds), len(values)]
+                rows = [(i, values[a:b].tobytes(), uses[a:b].astype(np.int32).tobytes())
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                part, values, uses = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([size] * len(rows), pa.int8()), pa.array(part, pa.int64()), pa.array(values), pa.array(uses)],
+                    ["size", "slice", "grams", "uses"])
+    return count
+
+
+def _add_up(key: tuple[pa.Scalar, ...], counts: pa.Table) -> pa.Table:
+    """The sums of all blocks' counts for one slice, a row for each n-gram."""
+    grams, uses = (np.frombuffer(b"".join(counts[c].to_pylist()), kind) for c, kind in (("grams", np.int64), ("uses", np.int32)))
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    sums = np.add.reduceat(uses[order], first, dtype=np.int64)
+    return pa.table({"size": pa.array(np.full(len(first), key[0].as_py(), np.int8)), "gram": grams[first], "uses": sums})
 
 
 def _levels(size, uses: Column) -> Column:
@@ -160,9 +182,11 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     each by its own text.
     """
     spark = documents.sparkSession
+    length = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     counts = stored(
-        training.select("text").mapInArrow(_count, "size byte, gram long, uses long")
-        .groupBy("size", "gram").agg(F.sum("uses").alias("uses")), "counts")
+        training.select("text").mapInArrow(
+            _count(1 + length // SLICE_BYTES), "size byte, slice long, grams binary, uses binary")
+        .groupBy("size", "slice").applyInArrow(_add_up, "size byte, gram long, uses long"), "counts")
     words = counts.where("size = 1")
     total, kinds = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
     spread = total + 0.5 * (kinds + 1)

@@ -30,6 +30,24 @@ def test_base_scores_are_exact(spark, monkeypatch, common):
     assert all(r.score < 0 for r in rows)
 
 
+def test_counts_are_shuffled_as_arrays(spark, monkeypatch):
+    found, store = {}, lm.stored
+
+    def spy(df, label):
+        found[label] = store(df, label)
+        if label == "counts":
+            found["plan"] = df._jdf.queryExecution().executedPlan().toString()
+        return found[label]
+
+    monkeypatch.setattr(lm, "stored", spy)
+    monkeypatch.setattr(lm, "SLICE_BYTES", 8)
+    training = spark.createDataFrame([(t,) for t in TRAINING], "text string").repartition(3)
+    lm.score_texts(training.selectExpr("1 AS doc_id", "text"), training)
+    words = Counter(w for t in TRAINING for w in [*(t or "").lower().split(), None])
+    assert sorted(r.uses for r in found["counts"].where("size = 1").collect()) == sorted(words.values())
+    assert "HashAggregate" not in found["plan"]
+
+
 def test_portions_add_up(spark, monkeypatch):
     monkeypatch.setattr(lm, "SEGMENT_BITS", 2**9)
     texts = spark.createDataFrame([(i, f"w{i} w{i + 1} w{i % 7} w{i % 5}") for i in range(60)], "doc_id long, text string")
