@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_text_models import sentence
@@ -60,3 +62,20 @@ def test_each_stage_removes_what_it_should(spark, tmp_path, corpus):
 def test_empty_tables(spark, tmp_path):
     store(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def score(rows, model):
+        def oversized(batches):
+            for batch in batches:
+                scores = pa.array([float(batch.nbytes > 2 * corpus_pipeline.BATCH_BYTES)] * batch.num_rows)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+
+        return rows.select("doc_id", "text").mapInArrow(oversized, "doc_id long, score double").withColumns(
+            {"text": F.lit(""), "_others": F.lit(None).cast(rows.schema["_others"].dataType)})
+
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", score)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    store(spark, tmp_path, [], [], [])
+    docs = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 60
